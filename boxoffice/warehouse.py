@@ -72,12 +72,16 @@ class Warehouse:
         return self._tables[name]
 
     def _load(self, name: str) -> DataFrame:
+        built = name in ("dim_date", "dim_time")
         try:
             if self.namespace:
                 return self.spark.table(f"{self.namespace}.{name}")
-            return self.spark.read.parquet(self.path(name))
+            if self.folder:
+                return self.spark.read.parquet(self.path(name))
+            if not built:
+                raise KeyError(f"warehouse has no table {name}")
         except AnalysisException:
-            if name not in ("dim_date", "dim_time"):
+            if not built:
                 raise
         from boxoffice.plans import dimensions
 

@@ -9,16 +9,25 @@ any executor.  Every run takes a new uniquely named subfolder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder configured on the session."""
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """The shared checkpoint folder configured on the session.
+
+    A local session without one gets a fresh folder of its own; on a cluster
+    the setting must name a shared folder.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="boxoffice-checkpoints-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
