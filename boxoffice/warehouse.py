@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from boxoffice import schema as S
+from boxoffice.functions import calendar as cal
 from boxoffice.operators.joins import bounded_broadcast
 
 CALENDAR_COLUMNS = ("sale_date", "year_num", "month_num", "week_start")
@@ -100,29 +101,31 @@ class Warehouse:
         return bounded_broadcast(self.table("dim_date"), calendar_days(self.start, self.end))
 
     def sales(self, years: tuple[int, int] | None = None, fact: DataFrame | None = None) -> DataFrame:
-        """Fact rows whose date_key is a real calendar day, with their sale-date parts.
+        """Fact rows whose date_key is a real day of the calendar range, with their sale-date parts.
 
         Adds ``sale_date``, ``year_num`` (int), ``month_num`` (int) and
-        ``week_start``.  Rows whose key names no day of the calendar range are
-        dropped by the join.  With ``years`` the fact is also filtered on the
-        matching ``date_key`` range, which reaches the Parquet scan as a
-        pushed filter and prunes row groups.
+        ``week_start`` (the Monday on or before the sale date).  The key is
+        decoded by column expressions, so there is no join: a key that names
+        no real day, or a day outside the calendar range, is dropped.  The
+        range (narrowed to ``years`` when given) is also applied to the raw
+        ``date_key``, which reaches the Parquet scan as a pushed filter and
+        prunes row groups.
         """
         fact = self.fact if fact is None else fact
-        cal = self.calendar().select(
-            "date_key",
-            F.col("full_date").alias("sale_date"),
-            F.col("year_num").cast("int").alias("year_num"),
-            F.col("month_num").cast("int").alias("month_num"),
-            F.col("week_start_date").alias("week_start"),
-        )
-        lo_key, hi_key = (int(d.replace("-", "")) for d in (str(self.start), str(self.end)))
+        first, last = str(self.start), str(self.end)
+        lo_key, hi_key = int(first.replace("-", "")), int(last.replace("-", ""))
         if years is not None:
             lo, hi = years
             lo_key, hi_key = max(lo_key, lo * 10000 + 101), min(hi_key, hi * 10000 + 1231)
-            cal = cal.where(F.col("year_num").between(lo, hi))
-        fact = fact.where(F.col("date_key").between(lo_key, hi_key))
-        return fact.join(cal, "date_key")
+        day = cal.date_from_key("date_key")
+        return (
+            fact.where(F.col("date_key").between(lo_key, hi_key))
+            .withColumn("sale_date", day)
+            .where(F.col("sale_date").between(F.lit(first).cast("date"), F.lit(last).cast("date")))
+            .withColumn("year_num", F.year("sale_date"))
+            .withColumn("month_num", F.month("sale_date"))
+            .withColumn("week_start", cal.week_start("sale_date"))
+        )
 
 
 def open_warehouse(spark: SparkSession, source, **kw) -> Warehouse:
