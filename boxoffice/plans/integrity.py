@@ -100,7 +100,14 @@ def check_foreign_keys(spark: SparkSession, source) -> DataFrame:
         .groupBy("column_name", "key_value")
         .agg(F.count(F.lit(1)).alias("row_count"))
     )
-    return fact_keys.join(dimension_keys(wh), ["column_name", "key_value"], "left_anti")
+    # A left join with a match marker, rather than an anti join: Catalyst pushes anti joins below
+    # aggregates, which would probe every exploded fact row instead of each distinct key once.
+    known = dimension_keys(wh).withColumn("__known", F.lit(True))
+    return (
+        fact_keys.join(known, ["column_name", "key_value"], "left")
+        .where(F.col("__known").isNull())
+        .select("column_name", "key_value", "row_count")
+    )
 
 
 def _checked_columns(spark: SparkSession, wh: Warehouse) -> DataFrame:
