@@ -110,7 +110,7 @@ def append_batches(rows: DataFrame, target: str) -> None:
 
 def append_feed(spark: SparkSession, feed_lines: DataFrame, target: str) -> None:
     """Append the valid feed lines to the fact folder, one partition per feed file."""
-    valid = feed.parse_feed(feed_lines).where("accepted")
+    valid = feed.valid_lines(feed_lines, extra=("file_name",))
     append_batches(valid.withColumn(BATCH_COLUMN, F.concat(F.lit("feed-"), F.col("file_name"))), target)
 
 
