@@ -7,7 +7,7 @@ whole-stage code generation.  Conventions:
 - The weekend is Friday and Saturday.
 - Weeks start on Monday; ISO-8601 week numbering for ``iso_year``/``iso_week``.
 - Ages are completed years, truncated toward zero when the birth date is
-  after the reference day (so a date one year and a day ahead gives -1).
+  after the day it is measured on (a birth date one year and a day later gives -1).
 """
 
 from __future__ import annotations

@@ -163,7 +163,7 @@ UNIQUE: dict[str, tuple[str, ...]] = {
     "ticket_feed": ("feed_line_id",),
 }
 
-# Fact foreign keys and the dimension key each one references.
+# Fact foreign keys and the dimension key each one points to.
 FOREIGN_KEYS: dict[str, tuple[str, str]] = {
     "date_key": ("dim_date", "date_key"),
     "time_key": ("dim_time", "time_key"),
