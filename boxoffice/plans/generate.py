@@ -315,6 +315,28 @@ def fact_table(wh: Warehouse, n_rows: int, seed: int = DEFAULT_SEED) -> DataFram
     return priced.select(*[F.col(f.name).cast(f.dataType) for f in S.FACT_TICKET_SALES.fields])
 
 
+# Target fact rows per written task when laying the fact out by sale date.
+ROWS_PER_FILE_TASK = 4_000_000
+
+
+def write_fact(fact: DataFrame, path: str, rows: int) -> None:
+    """Write the fact partitioned by sale year and sorted by ``date_key`` within each file.
+
+    Year filters then skip whole folders, and the per-row-group ``date_key``
+    statistics of sorted files let narrower ranges skip row groups too.
+    Range partitioning on ``date_key`` keeps every task to a contiguous run of
+    dates, so each task writes into one or two year folders.
+    """
+    tasks = max(1, rows // ROWS_PER_FILE_TASK)
+    (
+        fact.withColumn(S.FACT_PARTITION, F.floor(F.col("date_key") / 10000).cast("int"))
+        .repartitionByRange(tasks, "date_key")
+        .sortWithinPartitions("date_key")
+        .write.partitionBy(S.FACT_PARTITION)
+        .parquet(path)
+    )
+
+
 # ---------------------------------------------------------------------------
 # Namespaces.
 # ---------------------------------------------------------------------------
@@ -372,7 +394,7 @@ def build_warehouse(
     for name, df in dims.items():
         df.select(*[F.col(f.name).cast(f.dataType) for f in S.TABLES[name].fields]).write.parquet(paths[name])
     written = Warehouse(spark, folder=folder, start=start, end=end)
-    fact_table(written, rows, seed).write.parquet(paths["fact_ticket_sales"])
+    write_fact(fact_table(written, rows, seed), paths["fact_ticket_sales"], rows)
 
     staged = Warehouse(
         spark,
@@ -382,7 +404,7 @@ def build_warehouse(
         end=end,
     )
     integrity.assert_publishable(integrity.warehouse_integrity_report(spark, staged))
-    catalog.replace_namespace(spark, namespace, folder, paths)
+    catalog.replace_namespace(spark, namespace, folder, paths, {"fact_ticket_sales": (S.FACT_PARTITION,)})
     catalog.ensure_fact_table(spark, namespace)
     counts = [
         spark.table(f"`{namespace}`.`{name}`").agg(F.count(F.lit(1)).alias("row_count")).select(

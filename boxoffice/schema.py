@@ -179,6 +179,9 @@ DEFAULTS: dict[str, dict[str, tuple[object, T.DataType]]] = {
     "dim_showing": {"has_featured_star": (False, _B)},
 }
 
+# Storage-only partition column of a written fact: the sale year (date_key div 10000).
+FACT_PARTITION = "sale_year"
+
 # Default calendar range of the warehouse.
 DEFAULT_START = "2014-01-01"
 DEFAULT_END = "2026-12-31"

@@ -31,17 +31,27 @@ def create_namespace(spark: SparkSession, namespace: str, location: str) -> None
     spark.sql(f"CREATE DATABASE `{namespace}` LOCATION '{location}/_namespace'")
 
 
-def register_table(spark: SparkSession, namespace: str, name: str, schema: T.StructType, path: str) -> None:
-    """Register ``path`` as the Parquet table ``namespace.name`` with a declared schema."""
-    spark.sql(f"CREATE TABLE `{namespace}`.`{name}` ({_ddl(schema)}) USING parquet LOCATION '{path}'")
-
-
-def replace_namespace(spark: SparkSession, namespace: str, location: str, tables: dict[str, str]) -> None:
+def register_table(spark: SparkSession, namespace: str, name: str, schema: T.StructType, path: str,
+                   partition_by: tuple[str, ...] = ()) -> None:
+    """Register ``path`` as the Parquet table ``namespace.name`` with a declared schema.
+
+    Partition columns are storage-only integer columns appended to the schema;
+    the folder's existing partitions are recovered into the catalog.
+    """
+    cols = _ddl(schema) + "".join(f", `{c}` int" for c in partition_by)
+    parts = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
+    spark.sql(f"CREATE TABLE `{namespace}`.`{name}` ({cols}) USING parquet{parts} LOCATION '{path}'")
+    if partition_by:
+        spark.sql(f"ALTER TABLE `{namespace}`.`{name}` RECOVER PARTITIONS")
+
+
+def replace_namespace(spark: SparkSession, namespace: str, location: str, tables: dict[str, str],
+                      partitions: dict[str, tuple[str, ...]] | None = None) -> None:
     """Point the namespace at a new set of table folders, replacing whatever it held."""
     drop_namespace(spark, namespace)
     create_namespace(spark, namespace, location)
     for name, path in tables.items():
-        register_table(spark, namespace, name, S.TABLES[name], path)
+        register_table(spark, namespace, name, S.TABLES[name], path, (partitions or {}).get(name, ()))
 
 
 def ensure_fact_table(spark: SparkSession, namespace: str) -> None:

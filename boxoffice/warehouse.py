@@ -118,6 +118,9 @@ class Warehouse:
             lo, hi = years
             lo_key, hi_key = max(lo_key, lo * 10000 + 101), min(hi_key, hi * 10000 + 1231)
         day = cal.date_from_key("date_key")
+        if S.FACT_PARTITION in fact.columns:
+            # A fact laid out by sale year: prune whole year folders as well.
+            fact = fact.where(F.col(S.FACT_PARTITION).between(lo_key // 10000, hi_key // 10000))
         return (
             fact.where(F.col("date_key").between(lo_key, hi_key))
             .withColumn("sale_date", day)

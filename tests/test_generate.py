@@ -112,7 +112,14 @@ def test_build_warehouse_publishes_checked_tables(spark):
         spark, namespace="dw_test", rows=4000, customers=500, showings=300).collect()}
     assert again["fact_ticket_sales"] == 4000
     fact = spark.table("dw_test.fact_ticket_sales")
-    assert fact.schema.simpleString() == S.FACT_TICKET_SALES.simpleString()
+    assert fact.drop(S.FACT_PARTITION).schema.simpleString() == S.FACT_TICKET_SALES.simpleString()
+    # Reports read the published namespace, and year filters prune the fact's year folders.
+    from boxoffice.plans import reports
+
+    q11 = reports.cinema_sales_rank(spark, "catalog:dw_test")
+    plan = q11._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and S.FACT_PARTITION in plan
+    assert q11.count() > 0
 
 
 def test_warehouse_create_makes_empty_typed_tables(spark):
