@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from boxoffice.functions.calendar import age_in_years, time_key_valid
 from boxoffice.functions.columns import mean_as_double, money
+from boxoffice.functions.text import cast_contains
 from boxoffice.operators.ranking import rank_in_group, top_n_per_group
 from boxoffice.operators.windows import moving_average
 from boxoffice.plans.common import roll_up, sales_and_tickets
@@ -67,7 +68,7 @@ def featured_star_sales(spark: SparkSession, source, performer: str = FEATURED_P
     wh = Warehouse.open(spark, source)
     per = sales_and_tickets(wh.sales(), ["showing_key", "year_num"])
     flagged = per.join(wh.table("dim_showing").select("showing_key", "cast_list"), "showing_key").withColumn(
-        "has_star", F.coalesce(F.col("cast_list").contains(performer), F.lit(False))
+        "has_star", cast_contains("cast_list", performer)
     )
     return _finish(roll_up(flagged, ["year_num", "has_star"]), "year_num", "has_star", "tickets", "sales")
 

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from boxoffice import schema as S
 from boxoffice.functions import calendar as cal
 from boxoffice.functions import seeded as R
+from boxoffice.functions.text import cast_contains, money_round_floor
 from boxoffice.operators.dense_ids import dense_ids, exclusive_prefix_sum
 from boxoffice.operators.joins import bounded_broadcast
 from boxoffice.plans import dimensions, integrity
@@ -70,6 +71,9 @@ FEATURED_SHARE = 0.03
 
 DEFAULT_SEED = 42
 
+# Lowest ticket price after noise.
+MIN_PRICE = 10.0
+
 
 def _ids(spark: SparkSession, n: int, name: str) -> DataFrame:
     return spark.range(1, n + 1).withColumnRenamed("id", name)
@@ -185,7 +189,7 @@ def showing_table(
     return joined.select(
         *[
             F.lit(None).cast("bigint").alias(f.name) if f.name == "director_id"
-            else F.col("cast_list").contains(featured).alias(f.name) if f.name == "has_featured_star"
+            else cast_contains("cast_list", featured).alias(f.name) if f.name == "has_featured_star"
             else F.col(f.name).cast(f.dataType).alias(f.name)
             for f in S.DIM_SHOWING.fields
         ]
@@ -300,7 +304,7 @@ def ticket_prices(tickets: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     promoted = (F.col("promotion_key") != 1) & R.chance(seed, "price:promoted", 0.35, tx)
     base = base * F.when(promoted, R.uniform_between(seed, "price:discount", 0.80, 0.95, tx)).otherwise(1.0)
     noisy = base + R.uniform_between(seed, "price:noise", -5.0, 5.0, tk)
-    return tickets.withColumn("ticket_price", F.round(F.greatest(F.lit(10.0), noisy), 2).cast("decimal(8,2)"))
+    return tickets.withColumn("ticket_price", money_round_floor(noisy, minimum=MIN_PRICE))
 
 
 def price_tickets(spark: SparkSession, source, n_rows: int = 1_000_000, seed: int = DEFAULT_SEED) -> DataFrame:
