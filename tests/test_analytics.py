@@ -32,6 +32,8 @@ CASES = {
     "customer_sales_summary": (A.customer_sales_summary, A.CUSTOMER_SALES_SUMMARY_SQL),
     "yearly_channel_mix": (A.yearly_channel_mix, A.YEARLY_CHANNEL_MIX_SQL),
     "arrival_delay_summary": (A.arrival_delay_summary, A.ARRIVAL_DELAY_SUMMARY_SQL),
+    "promotion_uplift": (A.promotion_uplift, A.PROMOTION_UPLIFT_SQL),
+    "showing_sell_through": (A.showing_sell_through, A.SHOWING_SELL_THROUGH_SQL),
 }
 
 
