@@ -35,15 +35,38 @@ def date_key(d: Column | str) -> Column:
     return (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("int")
 
 
+def _key_parts(key: Column) -> tuple[Column, Column, Column]:
+    return (
+        F.floor(key / 10000).cast("int"),
+        (F.floor(key / 100) % 100).cast("int"),
+        (key % 100).cast("int"),
+    )
+
+
+def date_key_valid(key: Column | str) -> Column:
+    """True when a yyyymmdd integer names a real day (Gregorian leap years), by integer arithmetic only."""
+    key = as_col(key)
+    y, m, d = _key_parts(key)
+    leap = ((y % 4 == 0) & (y % 100 != 0)) | (y % 400 == 0)
+    month_days = (
+        F.when(m == 2, F.when(leap, F.lit(29)).otherwise(F.lit(28)))
+        .when(m.isin(4, 6, 9, 11), F.lit(30))
+        .otherwise(F.lit(31))
+    )
+    return (key >= 10000101) & (key <= 99991231) & m.between(1, 12) & (d >= 1) & (d <= month_days)
+
+
 def date_from_key(key: Column | str) -> Column:
     """The date a yyyymmdd integer names, or NULL when it names no real date."""
     key = as_col(key)
-    y = F.floor(key / 10000).cast("int")
-    m = (F.floor(key / 100) % 100).cast("int")
-    d = (key % 100).cast("int")
-    plausible = (key >= 10000101) & (key <= 99991231) & m.between(1, 12) & d.between(1, 31)
-    month_days = F.dayofmonth(F.last_day(F.make_date(y, m, F.lit(1))))
-    return F.when(plausible, F.when(d <= month_days, F.make_date(y, m, d)))
+    y, m, d = _key_parts(key)
+    return F.when(date_key_valid(key), F.make_date(y, m, d))
+
+
+def date_of_valid_key(key: Column | str) -> Column:
+    """The date of a yyyymmdd integer already known to be valid."""
+    y, m, d = _key_parts(as_col(key))
+    return F.make_date(y, m, d)
 
 
 def week_start(d: Column | str) -> Column:

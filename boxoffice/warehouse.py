@@ -117,16 +117,15 @@ class Warehouse:
         if years is not None:
             lo, hi = years
             lo_key, hi_key = max(lo_key, lo * 10000 + 101), min(hi_key, hi * 10000 + 1231)
-        day = cal.date_from_key("date_key")
         if S.FACT_PARTITION in fact.columns:
             # A fact laid out by sale year: prune whole year folders as well.
             fact = fact.where(F.col(S.FACT_PARTITION).between(lo_key // 10000, hi_key // 10000))
+        # Inside the key range, a key that names a real day is a day of the calendar range.
         return (
-            fact.where(F.col("date_key").between(lo_key, hi_key))
-            .withColumn("sale_date", day)
-            .where(F.col("sale_date").between(F.lit(first).cast("date"), F.lit(last).cast("date")))
-            .withColumn("year_num", F.year("sale_date"))
-            .withColumn("month_num", F.month("sale_date"))
+            fact.where(F.col("date_key").between(lo_key, hi_key) & cal.date_key_valid("date_key"))
+            .withColumn("sale_date", cal.date_of_valid_key("date_key"))
+            .withColumn("year_num", F.floor(F.col("date_key") / 10000).cast("int"))
+            .withColumn("month_num", (F.floor(F.col("date_key") / 100) % 100).cast("int"))
             .withColumn("week_start", cal.week_start("sale_date"))
         )
 

@@ -91,3 +91,19 @@ def test_empty_year_gives_no_rows_with_the_same_schema(spark):
     wh = _warehouse(spark, [_fact(1, 20170105)], [_showing(1, "X")])
     df = reports.cinema_sales_rank(spark, wh)
     assert df.count() == 0 and df.columns == ["cinema_city", "cinema_name", "total_sales_2018", "sales_rank"]
+
+
+def test_date_key_validity_matches_the_calendar(spark):
+    from boxoffice.functions.calendar import date_from_key
+
+    keys = [y * 10000 + m * 100 + d for y in (1900, 2000, 2016, 2018, 2100, 2400) for m in range(0, 14) for d in range(0, 33)]
+    keys += [0, -20180101, 99999999, 123, 2018011]
+    rows = spark.createDataFrame([(k,) for k in keys], "k int").select("k", date_from_key("k").alias("d")).collect()
+
+    def expected(k):
+        try:
+            return dt.date(k // 10000, k // 100 % 100, k % 100) if 10000101 <= k <= 99991231 else None
+        except ValueError:
+            return None
+
+    assert all(r.d == expected(r.k) for r in rows)
