@@ -17,7 +17,7 @@ from boxoffice.functions.columns import mean_as_double, money
 from boxoffice.functions.text import cast_contains
 from boxoffice.operators.ranking import rank_in_group, top_n_per_group
 from boxoffice.operators.windows import moving_average
-from boxoffice.plans.common import roll_up, sales_and_tickets
+from boxoffice.plans.common import dimension, roll_up, sales_and_tickets, totals_by
 from boxoffice.plans.reports import CALENDAR_CTE_SQL, weekly_sales
 from boxoffice.warehouse import Warehouse
 
@@ -26,10 +26,8 @@ FEATURED_PERFORMER = "Selim Avaranth"
 
 
 def _by_showing(wh: Warehouse, sales: DataFrame, keys: list[str], showing_cols: list[str]) -> DataFrame:
-    """Pre-aggregate per (showing, keys), join the showing attributes, total per (attributes, keys)."""
-    per = sales_and_tickets(sales, ["showing_key", *keys])
-    joined = per.join(wh.table("dim_showing").select("showing_key", *showing_cols), "showing_key")
-    return roll_up(joined, [*keys, *showing_cols])
+    """Sales and tickets per (keys, showing attributes), joined by the size-checked plan of ``totals_by``."""
+    return totals_by(wh, sales, "dim_showing", "showing_key", showing_cols, keys)
 
 
 def _finish(df: DataFrame, *cols: str) -> DataFrame:
@@ -66,18 +64,19 @@ def promotion_sales_summary(spark: SparkSession, source) -> DataFrame:
 def featured_star_sales(spark: SparkSession, source, performer: str = FEATURED_PERFORMER) -> DataFrame:
     """Yearly tickets and sales of screenings whose cast contains ``performer`` (case-sensitive) against the rest."""
     wh = Warehouse.open(spark, source)
-    per = sales_and_tickets(wh.sales(), ["showing_key", "year_num"])
-    flagged = per.join(wh.table("dim_showing").select("showing_key", "cast_list"), "showing_key").withColumn(
-        "has_star", cast_contains("cast_list", performer)
-    )
+    per_cast = _by_showing(wh, wh.sales(), ["year_num"], ["cast_list"])
+    flagged = per_cast.withColumn("has_star", cast_contains("cast_list", performer))
     return _finish(roll_up(flagged, ["year_num", "has_star"]), "year_num", "has_star", "tickets", "sales")
 
 
 def _ages(wh: Warehouse, keys: list[str]) -> DataFrame:
-    """Partial sales per (customer, sale date, keys) joined to buyers with a birth date, with ``age``."""
-    per = sales_and_tickets(wh.sales(), ["customer_key", "sale_date", *keys])
+    """Partial sales of buyers with a birth date, per birth date and sale date (and ``keys``), with ``age``."""
     buyers = wh.table("dim_customer").where(F.col("dob").isNotNull()).select("customer_key", "dob")
-    return per.join(buyers, "customer_key").withColumn("age", age_in_years("dob", "sale_date"))
+    if wh.fits_broadcast("dim_customer"):
+        rows = sales_and_tickets(wh.sales().join(F.broadcast(buyers), "customer_key"), ["dob", "sale_date", *keys])
+    else:
+        rows = sales_and_tickets(wh.sales(), ["customer_key", "sale_date", *keys]).join(buyers, "customer_key")
+    return rows.withColumn("age", age_in_years("dob", "sale_date"))
 
 
 def age_band_sales(spark: SparkSession, source) -> DataFrame:
@@ -91,7 +90,7 @@ def ticket_buyer_age(spark: SparkSession, source) -> DataFrame:
     """Every ticket with a known buyer birth date and the buyer's completed years on the sale date."""
     wh = Warehouse.open(spark, source)
     tickets = wh.sales().select("ticket_id", "customer_key", "sale_date")
-    buyers = wh.table("dim_customer").where(F.col("dob").isNotNull()).select("customer_key", "dob")
+    buyers = dimension(wh, "dim_customer", "customer_key", "dob").where(F.col("dob").isNotNull())
     return tickets.join(buyers, "customer_key").select(
         "ticket_id", "customer_key", "sale_date", age_in_years("dob", "sale_date").alias("age")
     )
@@ -100,14 +99,18 @@ def ticket_buyer_age(spark: SparkSession, source) -> DataFrame:
 def gender_genre_tickets(spark: SparkSession, source) -> DataFrame:
     """Tickets per buyer gender and genre over all rows, ranked within each gender."""
     wh = Warehouse.open(spark, source)
-    per = wh.fact.groupBy("customer_key", "showing_key").agg(F.count(F.lit(1)).alias("tickets"))
     genders = wh.table("dim_customer").select("customer_key", "gender")
-    per_gender = per.join(genders, "customer_key").groupBy("gender", "showing_key").agg(F.sum("tickets").alias("tickets"))
-    grouped = (
-        per_gender.join(wh.table("dim_showing").select("showing_key", "genre_name"), "showing_key")
-        .groupBy("gender", "genre_name")
-        .agg(F.sum("tickets").cast("bigint").alias("tickets"))
-    )
+    if wh.fits_broadcast("dim_customer"):
+        rows = wh.fact.join(F.broadcast(genders), "customer_key")
+    else:
+        per = sales_and_tickets(wh.fact, ["customer_key", "showing_key"])
+        rows = roll_up(per.join(genders, "customer_key"), ["gender", "showing_key"])
+    if "tickets" in rows.columns:
+        totals = roll_up(rows.join(wh.table("dim_showing").select("showing_key", "genre_name"), "showing_key"),
+                         ["gender", "genre_name"])
+    else:
+        totals = totals_by(wh, rows, "dim_showing", "showing_key", ["genre_name"], ["gender"])
+    grouped = totals.select("gender", "genre_name", F.col("tickets").cast("bigint").alias("tickets"))
     return rank_in_group(grouped, ["gender"], "tickets", "genre_rank")
 
 
@@ -182,11 +185,11 @@ def sales_star_view(spark: SparkSession, source) -> DataFrame:
         "customer_key", "channel_key", "promotion_key", "showing_key",
     )
     joined = (
-        facts.join(wh.table("dim_channel").select("channel_key", "channel_type", "browser_name", "pay_method"), "channel_key")
-        .join(wh.table("dim_promotion").select("promotion_key", "description"), "promotion_key")
-        .join(wh.table("dim_customer").select("customer_key", "name", "gender"), "customer_key")
+        facts.join(dimension(wh, "dim_channel", "channel_key", "channel_type", "browser_name", "pay_method"), "channel_key")
+        .join(dimension(wh, "dim_promotion", "promotion_key", "description"), "promotion_key")
+        .join(dimension(wh, "dim_customer", "customer_key", "name", "gender"), "customer_key")
         .join(
-            wh.table("dim_showing").select("showing_key", "cinema_city", "cinema_name", "movie_title", "genre_name"),
+            dimension(wh, "dim_showing", "showing_key", "cinema_city", "cinema_name", "movie_title", "genre_name"),
             "showing_key",
         )
     )

@@ -1,11 +1,17 @@
 """Aggregation helpers shared by the report and summary jobs.
 
-Facts are pre-aggregated on the join key before they meet a dimension that
-grows with the data.  The join is many-to-one, so summing partial sums after
-the join gives the same totals as joining raw rows, while the shuffle carries
-one partial row per key and map task instead of every ticket.  A hot key (a
-popular showing, the walk-in customer) collapses into a single partial row
-per task, which keeps the skew out of the join.
+Joining the fact to a dimension takes one of two plans, chosen by the
+dimension's counted size:
+
+- a dimension of at most ``DIMENSION_BROADCAST_MAX_ROWS`` rows is broadcast
+  and joined to the fact rows map-side, so the only shuffle carries partial
+  aggregates of the report's own groups;
+- a larger one is met by the fact pre-aggregated on the join key.  The join
+  is many-to-one, so summing partial sums after the join gives the same
+  totals as joining raw rows, while the shuffle carries one partial row per
+  key and map task instead of every ticket.  A hot key (a popular showing,
+  the walk-in customer) collapses into one partial row per task, which keeps
+  the skew out of the join.
 """
 
 from __future__ import annotations
@@ -30,6 +36,27 @@ def roll_up(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.groupBy(*keys).agg(F.sum("sales").alias("sales"), F.sum("tickets").alias("tickets"))
 
 
+def totals_by(
+    wh, rows: DataFrame, dim: str, key: str, dim_cols: Sequence[str], keys: Sequence[str] = ()
+) -> DataFrame:
+    """``sales`` and ``tickets`` of fact ``rows`` per (``keys``, dimension attributes ``dim_cols``).
+
+    Rows without a dimension match are dropped.  The plan depends on the
+    dimension's counted size (see the module notes).
+    """
+    attrs = wh.table(dim).select(key, *dim_cols)
+    if wh.fits_broadcast(dim):
+        return sales_and_tickets(rows.join(F.broadcast(attrs), key), [*keys, *dim_cols])
+    per_key = sales_and_tickets(rows, [key, *keys])
+    return roll_up(per_key.join(attrs, key), [*keys, *dim_cols])
+
+
+def dimension(wh, name: str, *cols: str) -> DataFrame:
+    """Selected columns of a dimension, hinted for broadcast when its counted size allows."""
+    df = wh.table(name).select(*cols)
+    return F.broadcast(df) if wh.fits_broadcast(name) else df
+
+
 def finish_money(df: DataFrame, column: str = "sales", name: str | None = None) -> DataFrame:
     """Cast a summed money column to decimal(18,2)."""
     return df.withColumn(name or column, money(column))

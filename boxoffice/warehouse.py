@@ -24,6 +24,9 @@ from boxoffice.operators.joins import bounded_broadcast
 
 CALENDAR_COLUMNS = ("sale_date", "year_num", "month_num", "week_start")
 
+# Largest dimension, in rows, that jobs broadcast after counting it.
+DIMENSION_BROADCAST_MAX_ROWS = 1_000_000
+
 
 class Warehouse:
     """Named tables of the ticket warehouse plus its calendar range."""
@@ -36,13 +39,16 @@ class Warehouse:
         namespace: str | None = None,
         start: str = S.DEFAULT_START,
         end: str = S.DEFAULT_END,
+        broadcast_max_rows: int = DIMENSION_BROADCAST_MAX_ROWS,
     ):
         self.spark = spark
+        self.broadcast_max_rows = broadcast_max_rows
         self._tables: dict[str, DataFrame] = dict(tables or {})
         self.folder = folder.rstrip("/") if folder else None
         self.namespace = namespace
         self.start = start
         self.end = end
+        self._rows: dict[str, int] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, source: Warehouse | str | Mapping[str, DataFrame], **kw) -> Warehouse:
@@ -59,7 +65,9 @@ class Warehouse:
         """A copy with some tables replaced."""
         merged = dict(self._tables)
         merged.update(tables)
-        return Warehouse(self.spark, merged, self.folder, self.namespace, self.start, self.end)
+        copy = Warehouse(self.spark, merged, self.folder, self.namespace, self.start, self.end, self.broadcast_max_rows)
+        copy._rows = {k: v for k, v in self._rows.items() if k not in tables}
+        return copy
 
     def path(self, name: str) -> str:
         if not self.folder:
@@ -90,6 +98,16 @@ class Warehouse:
             return dimensions.dim_date(self.spark, self.start, self.end)
         return dimensions.dim_time(self.spark)
 
+    def rows(self, name: str) -> int:
+        """The table's row count, counted once per warehouse object."""
+        if name not in self._rows:
+            self._rows[name] = self.table(name).count()
+        return self._rows[name]
+
+    def fits_broadcast(self, name: str) -> bool:
+        """True when a dimension has been counted at or below ``broadcast_max_rows`` and may be broadcast."""
+        return self.rows(name) <= self.broadcast_max_rows
+
     @property
     def fact(self) -> DataFrame:
         return self.table("fact_ticket_sales")

@@ -45,6 +45,13 @@ def test_summary_matches_sql(spark, request, name, folder):
     assert_same_rows(rows_of_spark(job(spark, path)), rows_of_sql(duck(path), sql))
 
 
+@pytest.mark.parametrize("name", list(CASES))
+def test_summary_matches_sql_when_dimensions_are_too_large_to_broadcast(spark, sf001, name):
+    job, sql = CASES[name]
+    wh = Warehouse.open(spark, sf001, broadcast_max_rows=0)
+    assert_same_rows(rows_of_spark(job(spark, wh)), rows_of_sql(duck(sf001), sql))
+
+
 def _tiny_warehouse(spark, facts, customers=None, showings=None):
     """A warehouse over rows built by the test."""
     fact = spark.createDataFrame(facts, S.FACT_RECEIVED)
