@@ -105,7 +105,14 @@ def age_in_years(dob: Column | str, on: Column | str) -> Column:
     other years.  When ``dob`` is after ``on`` the result is negative,
     counted the same way from the other end.
     """
-    return F.timestamp_diff("YEAR", as_col(dob), as_col(on)).cast("int")
+    dob, on = as_col(dob), as_col(on)
+    # Month and day as one number (mmdd) tell whether the anniversary has passed.
+    born_md = F.month(dob) * 100 + F.dayofmonth(dob)
+    on_md = F.month(on) * 100 + F.dayofmonth(on)
+    years = F.year(on) - F.year(dob)
+    forward = years - F.when(on_md < born_md, 1).otherwise(0)
+    backward = years + F.when(on_md > born_md, 1).otherwise(0)
+    return F.when(on >= dob, forward).otherwise(backward).cast("int")
 
 
 def time_key(hour: Column | str, minute: Column | str) -> Column:

@@ -131,3 +131,15 @@ def test_empty_report_keeps_header(spark, scratch_dir):
     delimited.write_csv_report(df, target)
     text = "".join(open(os.path.join(target, f)).read() for f in os.listdir(target) if f.endswith(".csv"))
     assert text.startswith("cinema_city,tickets")
+
+
+def test_tsv_bulk_load_fails_on_a_bad_line(spark, scratch_dir):
+    import pytest as _pytest
+
+    target = os.path.join(scratch_dir, "bad")
+    os.makedirs(target)
+    with open(os.path.join(target, "part-0.tsv"), "w", encoding="utf-8") as out:
+        out.write(GOOD + "\n")
+        out.write(GOOD.replace("\t5\t", "\tC-123\t") + "\n")
+    with _pytest.raises(Exception):
+        delimited.read_tsv(spark, target).collect()

@@ -107,3 +107,24 @@ def test_date_key_validity_matches_the_calendar(spark):
             return None
 
     assert all(r.d == expected(r.k) for r in rows)
+
+
+def test_age_matches_completed_years_both_ways(spark):
+    import random
+
+    from boxoffice.functions.calendar import age_in_years
+
+    def completed(dob, on):
+        if on >= dob:
+            return on.year - dob.year - ((on.month, on.day) < (dob.month, dob.day))
+        return -(dob.year - on.year - ((dob.month, dob.day) < (on.month, on.day)))
+
+    rng = random.Random(7)
+    base = dt.date(1900, 1, 1)
+    pairs = [(base + dt.timedelta(days=rng.randrange(80000)), base + dt.timedelta(days=rng.randrange(80000)))
+             for _ in range(20000)]
+    pairs += [(dt.date(1976, 2, 29), dt.date(2017, 2, 28)), (dt.date(1976, 2, 29), dt.date(2017, 3, 1)),
+              (dt.date(2016, 2, 29), dt.date(2015, 2, 28)), (dt.date(2016, 2, 29), dt.date(2015, 3, 1)),
+              (dt.date(2016, 5, 10), dt.date(2015, 5, 9)), (dt.date(2016, 5, 10), dt.date(2015, 5, 11))]
+    df = spark.createDataFrame(pairs, "dob date, on date").select("dob", "on", age_in_years("dob", "on").alias("age"))
+    assert all(r.age == completed(r.dob, r.on) for r in df.collect())
