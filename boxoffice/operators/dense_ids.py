@@ -23,18 +23,24 @@ _POSITION_BITS = 33
 BLOCK_SIZE = 4096
 
 
+# Target rows per range when numbering rows; one range is one task.
+ROWS_PER_RANGE = 4_000_000
+
+
 def dense_ids(df: DataFrame, order: Sequence[Column], name: str, partitions: int | None = None) -> DataFrame:
     """Add ``name`` = 1..N following ``order``; rows equal in every order key take consecutive ids.
 
     The rows are range-partitioned on the order (plus a per-row tiebreaker, so
-    that even a run of identical rows splits across tasks), sorted within
-    each range and checkpointed to the shared checkpoint folder, which fixes
-    the ranges and their order.  The id is the range's offset (a prefix sum
+    that even a run of identical rows splits across tasks) into ranges of at
+    most ``ROWS_PER_RANGE`` rows, sorted within each range and checkpointed
+    to the shared checkpoint folder, which fixes the ranges and their order.  The id is the range's offset (a prefix sum
     over one count per range) plus the row's position in its range.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Size the ranges from the row count (a metadata-only count on Parquet): at
+    # least the shuffle partition count, and no more than ROWS_PER_RANGE rows each.
+    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-df.count() // ROWS_PER_RANGE))
     keys = [*order, F.col("__tie")]
     ranged = (
         df.withColumn("__tie", F.monotonically_increasing_id())
