@@ -22,8 +22,6 @@ from boxoffice import schema as S
 from boxoffice.functions import calendar as cal
 from boxoffice.operators.joins import bounded_broadcast
 
-CALENDAR_COLUMNS = ("sale_date", "year_num", "month_num", "week_start")
-
 # Largest dimension, in rows, that jobs broadcast after counting it.
 DIMENSION_BROADCAST_MAX_ROWS = 1_000_000
 
@@ -147,6 +145,3 @@ class Warehouse:
             .withColumn("week_start", cal.week_start("sale_date"))
         )
 
-
-def open_warehouse(spark: SparkSession, source, **kw) -> Warehouse:
-    return Warehouse.open(spark, source, **kw)
