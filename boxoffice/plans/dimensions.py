@@ -107,3 +107,45 @@ def dim_channel(spark: SparkSession) -> DataFrame:
         for p, s, b in product(range(len(PAY_METHODS)), range(len(SYSTEMS)), range(len(BROWSERS)))
     ]
     return spark.createDataFrame(offline + online, S.DIM_CHANNEL).orderBy("channel_key")
+
+
+# ---------------------------------------------------------------------------
+# The fixed dimensions stated independently in DuckDB SQL (default parameters).
+# ---------------------------------------------------------------------------
+
+DIM_DATE_SQL = """
+SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_key, CAST(d AS DATE) AS full_date,
+       CAST(day(d) AS SMALLINT) AS day_of_month, CAST(month(d) AS SMALLINT) AS month_num,
+       monthname(d) AS month_name, CAST(quarter(d) AS SMALLINT) AS quarter_num, CAST(year(d) AS SMALLINT) AS year_num,
+       isodow(d) IN (5, 6) AS is_weekend, CAST(date_trunc('week', d) AS DATE) AS week_start_date,
+       CAST(isoyear(d) AS SMALLINT) AS iso_year, CAST(week(d) AS SMALLINT) AS iso_week
+FROM generate_series(TIMESTAMP '2014-01-01', TIMESTAMP '2026-12-31', INTERVAL 1 DAY) AS t(d)
+"""
+
+DIM_TIME_SQL = """
+SELECT CAST((m // 60) * 10000 + (m % 60) * 100 AS INTEGER) AS time_key,
+       printf('%02d:%02d:00', m // 60, m % 60) AS full_time,
+       CAST(m // 60 AS SMALLINT) AS hour_num, CAST(m % 60 AS SMALLINT) AS minute_num,
+       CASE WHEN m // 60 BETWEEN 6 AND 11 THEN 'MORNING' WHEN m // 60 BETWEEN 12 AND 17 THEN 'AFTERNOON' ELSE 'NIGHT' END
+         AS time_slot
+FROM range(0, 1440, 5) AS t(m)
+"""
+
+DIM_PROMOTION_SQL = """
+SELECT CAST(k AS BIGINT) AS promotion_key, CAST(i AS BIGINT) AS promotion_id, d AS description,
+       CAST(x AS DECIMAL(6,2)) AS discount, CAST(s AS DATE) AS start_date, CAST(e AS DATE) AS end_date
+FROM (VALUES (1, NULL, 'No Promotion', '0.00', NULL, NULL),
+             (2, 1, 'Discount', '10.00', '2014-01-01', '2026-12-31'),
+             (3, 2, 'Student', '15.00', '2014-01-01', '2026-12-31'),
+             (4, 3, 'Weekend Deal', '12.50', '2014-01-01', '2026-12-31')) AS v(k, i, d, x, s, e)
+"""
+
+DIM_CHANNEL_SQL = """
+SELECT CAST(p + 1 AS BIGINT) AS channel_key, 'OFFLINE' AS channel_type, CAST(NULL AS VARCHAR) AS system_name,
+       CAST(NULL AS VARCHAR) AS browser_name, ['Cash', 'Card', 'BenefitPay', 'ApplePay', 'GooglePay'][p + 1] AS pay_method
+FROM range(5) AS a(p)
+UNION ALL
+SELECT CAST(6 + 12 * p + 4 * s + b AS BIGINT), 'ONLINE', ['iOS', 'Android', 'Web'][s + 1],
+       ['Chrome', 'Safari', 'Firefox', 'Edge'][b + 1], ['Cash', 'Card', 'BenefitPay', 'ApplePay', 'GooglePay'][p + 1]
+FROM range(5) AS a(p), range(3) AS c(s), range(4) AS d(b)
+"""

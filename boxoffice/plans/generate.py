@@ -419,3 +419,20 @@ def build_warehouse(
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+# ---------------------------------------------------------------------------
+# Outputs fixed by the default parameters, stated in DuckDB SQL.
+# ---------------------------------------------------------------------------
+
+WAREHOUSE_CREATE_SQL = """
+SELECT t AS table_name, CAST(c AS INTEGER) AS column_count, CAST(0 AS BIGINT) AS row_count
+FROM (VALUES ('dim_date', 11), ('dim_time', 5), ('dim_promotion', 6), ('dim_channel', 5),
+             ('dim_customer', 6), ('dim_showing', 27), ('fact_ticket_sales', 11)) AS v(t, c)
+"""
+
+BUILD_WAREHOUSE_SQL = """
+SELECT t AS table_name, CAST(n AS BIGINT) AS row_count
+FROM (VALUES ('dim_date', 4748), ('dim_time', 288), ('dim_promotion', 4), ('dim_channel', 65),
+             ('dim_customer', 80000), ('dim_showing', 40000), ('fact_ticket_sales', 1000000)) AS v(t, n)
+"""

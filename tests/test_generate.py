@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from boxoffice import schema as S
@@ -126,3 +127,24 @@ def test_warehouse_create_makes_empty_typed_tables(spark):
     assert out == {"dim_date": (11, 0), "dim_time": (5, 0), "dim_customer": (6, 0), "dim_promotion": (6, 0),
                    "dim_channel": (5, 0), "dim_showing": (27, 0), "fact_ticket_sales": (11, 0)}
     assert spark.table("dw_empty.dim_showing").schema.simpleString() == S.DIM_SHOWING.simpleString()
+
+
+@pytest.mark.parametrize("name", ["dim_date", "dim_time", "dim_promotion", "dim_channel"])
+def test_fixed_dimensions_match_sql(spark, name):
+    import duckdb
+
+    from tests.oracle import assert_same_rows, rows_of_spark, rows_of_sql
+
+    built = {"dim_date": G.build_dim_date, "dim_time": G.build_dim_time,
+             "dim_promotion": G.build_dim_promotion, "dim_channel": G.build_dim_channel}[name](spark)
+    sql = getattr(dimensions, f"{name.upper()}_SQL")
+    assert_same_rows(rows_of_spark(built), rows_of_sql(duckdb.connect(), sql))
+
+
+def test_warehouse_create_matches_sql(spark):
+    import duckdb
+
+    from tests.oracle import assert_same_rows, rows_of_spark, rows_of_sql
+
+    got = rows_of_spark(G.warehouse_create(spark, namespace="dw_sql"))
+    assert_same_rows(got, rows_of_sql(duckdb.connect(), G.WAREHOUSE_CREATE_SQL))
