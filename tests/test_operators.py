@@ -128,3 +128,31 @@ def test_age_matches_completed_years_both_ways(spark):
               (dt.date(2016, 5, 10), dt.date(2015, 5, 9)), (dt.date(2016, 5, 10), dt.date(2015, 5, 11))]
     df = spark.createDataFrame(pairs, "dob date, on date").select("dob", "on", age_in_years("dob", "on").alias("age"))
     assert all(r.age == completed(r.dob, r.on) for r in df.collect())
+
+
+def test_hot_showing_and_customer_give_the_same_totals_on_both_plans(spark):
+    """One showing holds a third of the rows and one buyer half of them; both join plans agree."""
+    from collections import Counter
+
+    facts = []
+    for i in range(1, 3001):
+        showing = 1 if i % 3 == 0 else 2 + i % 50
+        customer = 1 if i % 2 == 0 else 2 + i % 40
+        facts.append((i, i // 3, 20180101 + (i % 28), 1000, customer, 1, 6, showing, Decimal("10.00"), 1,
+                      dt.datetime(2020, 1, 1)))
+    showings = [_showing(k, f"City {k % 4}", f"Cinema {k % 7}") for k in range(1, 53)]
+    customers = [(k, k, "made-up buyer", dt.date(1990, 1, 1), "M", None) for k in range(1, 43)]
+    base = {
+        "fact_ticket_sales": spark.createDataFrame(facts, S.FACT_RECEIVED),
+        "dim_showing": spark.createDataFrame(showings, S.DIM_SHOWING),
+        "dim_customer": spark.createDataFrame(customers, S.DIM_CUSTOMER),
+    }
+    expected = Counter()
+    for f in facts:
+        expected[(f"City {f[7] % 4}", f"Cinema {f[7] % 7}")] += 1
+    for limit in (10**6, 0):
+        wh = Warehouse(spark, base, broadcast_max_rows=limit)
+        got = {(r.cinema_city, r.cinema_name): r.tickets_sold for r in reports.top_cinemas_by_city(spark, wh, n=100).collect()}
+        assert got == dict(expected)
+        young = {r.movie_title: r.tickets_sold for r in reports.director_movie_rank(spark, wh).collect()}
+        assert sum(young.values()) == len(facts)
