@@ -235,10 +235,18 @@ def build_dim_channel(spark: SparkSession, source=None) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def _keyed_positions(dim: DataFrame, key: str, position: str) -> tuple[DataFrame, int]:
-    """The distinct keys of a dimension with dense 0-based positions, and their number."""
+    """The distinct keys of a dimension with dense 0-based positions, and their number.
+
+    Keys that already run without gaps (as the builders make them) are
+    positioned by arithmetic after one small aggregate; others are numbered
+    by ``dense_ids``.
+    """
     keys = dim.select(key).where(F.col(key).isNotNull()).distinct()
+    lo, hi, count = keys.agg(F.min(key), F.max(key), F.count(F.lit(1))).first()
+    if count and hi - lo + 1 == count:
+        return keys.withColumn(position, F.col(key) - F.lit(lo)), count
     indexed = dense_ids(keys, [F.col(key).asc()], position).withColumn(position, F.col(position) - 1)
-    return indexed, indexed.count()
+    return indexed, count
 
 
 def draw_transactions(wh: Warehouse, n_rows: int, seed: int = DEFAULT_SEED) -> DataFrame:
