@@ -1,12 +1,10 @@
 """Joins of the fact to its dimensions.
 
-Broadcast hints are given only where the size of the small side is known
-from parameters before the job runs (a calendar of ``days`` rows, a clock of
-288 slots).  Dimensions that grow with the data (customers, showings) get no
-hint: Spark's planner compares their file-based size estimate with
-``spark.sql.autoBroadcastJoinThreshold`` and adaptive execution re-plans from
-runtime sizes, falling back to a sort-merge join (with skew splitting) when
-they are large.
+A broadcast hint is given only where the small side has a known bound: a
+size fixed by parameters (generator lookups, one row per partition) or a
+row count taken before the join (see ``Warehouse.fits_broadcast``).  Above
+the bound no hint is given; Spark's planner and adaptive execution choose a
+sort-merge join, with skewed partitions split.
 """
 
 from __future__ import annotations

@@ -20,7 +20,6 @@ from pyspark.errors import AnalysisException
 
 from boxoffice import schema as S
 from boxoffice.functions import calendar as cal
-from boxoffice.operators.joins import bounded_broadcast
 
 # Largest dimension, in rows, that jobs broadcast after counting it.
 DIMENSION_BROADCAST_MAX_ROWS = 1_000_000
@@ -110,12 +109,6 @@ class Warehouse:
     def fact(self) -> DataFrame:
         return self.table("fact_ticket_sales")
 
-    def calendar(self) -> DataFrame:
-        """The calendar, hinted for broadcast: its size is fixed by the date range."""
-        from boxoffice.plans.dimensions import calendar_days
-
-        return bounded_broadcast(self.table("dim_date"), calendar_days(self.start, self.end))
-
     def sales(self, years: tuple[int, int] | None = None, fact: DataFrame | None = None) -> DataFrame:
         """Fact rows whose date_key is a real day of the calendar range, with their sale-date parts.
 
