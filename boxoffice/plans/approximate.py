@@ -1,18 +1,17 @@
 """Approximate dashboards: distinct counts, quantiles and heavy hitters from mergeable sketches.
 
 Exact distinct counts and quantiles need every value of a group in one
-place.  These jobs instead build small mergeable sketches close to the data
-(per showing, before the showing join) and merge them per group, so the
-shuffles carry sketches rather than raw values and a hot group costs no
-more than any other.
+place.  These jobs instead build small mergeable sketches: each task keeps
+one partial sketch per group and the shuffle carries only those, so a hot
+group costs no more than any other.  Rows reach their group through the
+same size-checked dimension joins as the exact reports.
 
 - Distinct transactions and buyers: HyperLogLog sketches
-  (``hll_sketch_agg`` / ``hll_union_agg``) with 2^14 registers, a relative
+  (``hll_sketch_agg``) with 2^14 registers, a relative
   standard error below 1%; small groups stay exact in the sketch's sparse
   mode.
-- Price quantiles: KLL sketches (``kll_sketch_agg_double`` /
-  ``kll_merge_agg_double``) whose normalised rank error is about 0.3% at the
-  chosen size.
+- Price quantiles: KLL sketches (``kll_sketch_agg_double``) whose
+  normalised rank error is about 0.3% at the chosen size.
 - Popular titles: exact per-title counts from per-showing partial counts in
   one scan of the fact; a title is reported when it holds at least the
   given share of all tickets.
@@ -23,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boxoffice.plans.common import dimension
+from boxoffice.plans.reports import online_transactions
 from boxoffice.warehouse import Warehouse
 
 # log2 of the number of HyperLogLog registers.
@@ -40,32 +41,32 @@ def approx_buyers_by_year(spark: SparkSession, source) -> DataFrame:
 
 
 def approx_city_browser_transactions(spark: SparkSession, source, channel_type: str = "ONLINE") -> DataFrame:
-    """Estimated distinct transactions of one channel type per (cinema city, browser)."""
+    """Estimated distinct transactions of one channel type per (cinema city, browser).
+
+    Rows reach the city through the same size-checked showing join as the
+    exact report; the HLL sketch is then built per (city, browser) with
+    partial sketches per task, so the shuffle carries one small sketch per
+    group and task.
+    """
     wh = Warehouse.open(spark, source)
-    channels = wh.table("dim_channel").where(F.col("channel_type") == channel_type).select("channel_key", "browser_name")
-    per_showing = (
-        wh.fact.select("channel_key", "showing_key", "transaction_id")
-        .join(channels, "channel_key")
-        .groupBy("showing_key", "browser_name")
-        .agg(F.hll_sketch_agg("transaction_id", HLL_LG_K).alias("sketch"))
-    )
-    joined = per_showing.join(wh.table("dim_showing").select("showing_key", "cinema_city"), "showing_key")
-    return joined.groupBy("cinema_city", "browser_name").agg(
-        F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double").alias("tx_estimate")
+    return online_transactions(wh, channel_type).groupBy("cinema_city", "browser_name").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("transaction_id", HLL_LG_K)).cast("double").alias("tx_estimate")
     )
 
 
 def approx_price_quantiles_by_city(spark: SparkSession, source) -> DataFrame:
-    """Estimated median and 90th percentile of the ticket price per cinema city (NULL prices dropped)."""
+    """Estimated median and 90th percentile of the ticket price per cinema city (NULL prices dropped).
+
+    Prices reach their city through a size-checked showing join, and one KLL
+    sketch per city is built from partial sketches per task.
+    """
     wh = Warehouse.open(spark, source)
-    per_showing = (
-        wh.fact.where(F.col("ticket_price").isNotNull())
-        .groupBy("showing_key")
-        .agg(F.kll_sketch_agg_double(F.col("ticket_price").cast("double"), KLL_K).alias("sketch"))
+    prices = wh.fact.where(F.col("ticket_price").isNotNull()).select("showing_key", "ticket_price")
+    cities = dimension(wh, "dim_showing", "showing_key", "cinema_city")
+    sketched = prices.join(cities, "showing_key").groupBy("cinema_city").agg(
+        F.kll_sketch_agg_double(F.col("ticket_price").cast("double"), KLL_K).alias("sketch")
     )
-    joined = per_showing.join(wh.table("dim_showing").select("showing_key", "cinema_city"), "showing_key")
-    merged = joined.groupBy("cinema_city").agg(F.kll_merge_agg_double("sketch", KLL_K).alias("sketch"))
-    return merged.select(
+    return sketched.select(
         "cinema_city",
         F.kll_sketch_get_quantile_double("sketch", F.lit(0.5)).alias("p50_price"),
         F.kll_sketch_get_quantile_double("sketch", F.lit(0.9)).alias("p90_price"),

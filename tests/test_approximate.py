@@ -64,3 +64,17 @@ def test_top_movies_threshold(spark, request, folder):
     got = {r.movie_title: r.tickets_estimate for r in AP.approx_top_movies(spark, path).collect()}
     want = dict(duck(path).execute(AP.EXACT_TOP_MOVIES_SQL).fetchall())
     assert got == want
+
+
+def test_estimates_hold_when_showings_are_too_many_to_broadcast(spark, sf001):
+    from boxoffice.warehouse import Warehouse
+
+    wh = Warehouse.open(spark, sf001, broadcast_max_rows=0)
+    got = _by_key([tuple(r) for r in AP.approx_city_browser_transactions(spark, wh).collect()], 2)
+    want = _by_key(duck(sf001).execute(AP.EXACT_CITY_BROWSER_TRANSACTIONS_SQL).fetchall(), 2)
+    assert got.keys() == want.keys()
+    assert all(abs(got[k][0] - v) <= (0.05 * v if v >= 100 else 5) for k, (v,) in want.items())
+    quantiles = _by_key([tuple(r) for r in AP.approx_price_quantiles_by_city(spark, wh).collect()], 1)
+    exact = _by_key(duck(sf001).execute(AP.EXACT_PRICE_QUANTILES_BY_CITY_SQL).fetchall(), 1)
+    assert quantiles.keys() == exact.keys()
+    assert all(abs(a - b) <= 0.02 * abs(b) for k in exact for a, b in zip(quantiles[k], exact[k]))
