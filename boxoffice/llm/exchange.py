@@ -32,7 +32,7 @@ def buckets_for(frame: DataFrame, bytes_each: int) -> int:
 class Packer:
     """Collects record batches with a bucket for each row, and gives them out as packed blocks."""
 
-    def __init__(self, buckets: int, limit: int = 48 << 20):
+    def __init__(self, buckets: int, limit: int = 32 << 20):
         self.buckets, self.limit, self.held, self.size = buckets, limit, [], 0
 
     def add(self, hashes: np.ndarray, records: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

@@ -100,7 +100,7 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in symbols.text_slices(batches):
         data, offsets = symbols.joined(batch.column("text"))
         starts, ends, first_words = symbols.word_bounds(data, offsets)
-        removed = _covered(batch.column("ranges"), first_words, len(starts))
+        removed = symbols.covered(batch.column("ranges"), first_words, len(starts))
         starts, ends, owner = starts[~removed], ends[~removed], (np.searchsorted(first_words, np.flatnonzero(~removed), "right") - 1)
         # Each kept word takes one more byte for the space after it, which the text's last word drops.
         spaced = np.append(data, np.uint8(32))
@@ -119,15 +119,6 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"doc_id": batch.column("doc_id"), "kept_text": texts.cast(pa.string()), "n_words": counts, "n_removed": counts - np.bincount(owner, minlength=len(batch))})
 
 
-def _covered(ranges: pa.Array, firsts: np.ndarray, total: int) -> np.ndarray:
-    """Which symbols lie in any of their text's ranges, given as lists of start and stop."""
-    counts = ranges.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-    flat = ranges.flatten()
-    base = np.repeat(firsts[:-1], counts)
-    change = np.bincount(base + flat.field("start").to_numpy(), minlength=total + 1) - np.bincount(base + flat.field("stop").to_numpy(), minlength=total + 1)
-    return np.cumsum(change[:total]) > 0
-
-
 def remove_recurring_phrases(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     """Cut out of each text every word covered by ``width`` consecutive words that also stand elsewhere.
 

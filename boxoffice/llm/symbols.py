@@ -27,7 +27,7 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = 1 << 19) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``limit`` bytes of text, a longer text alone; null texts become empty."""
     for batch in batches:
         if not batch.num_rows:
@@ -111,8 +111,12 @@ def byte_codes(data: np.ndarray) -> np.ndarray:
 
 
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each word."""
-    return span_hashes(byte_codes(data), starts, ends)
+    """A 64-bit hash of each word, worked out in blocks that stay in the processor's cache."""
+    hashes = np.empty(len(starts), np.uint64)
+    for low in range(0, len(starts), 1 << 14):
+        begin, end = starts[low : low + (1 << 14)], ends[low : low + (1 << 14)]
+        hashes[low : low + (1 << 14)] = span_hashes(byte_codes(data[begin[0] : end[-1]]), begin - begin[0], end - begin[0])
+    return hashes
 
 
 def inside(offsets: np.ndarray, width: int, total: int) -> np.ndarray:
@@ -146,6 +150,15 @@ def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - before, lengths) + np.arange(total)
 
 
+def covered(ranges: pa.Array, firsts: np.ndarray, total: int) -> np.ndarray:
+    """Which symbols lie in any of their text's ranges, given as lists of start and stop."""
+    counts = ranges.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+    flat = ranges.flatten()
+    base = np.repeat(firsts[:-1], counts)
+    change = np.bincount(base + flat.field("start").to_numpy(), minlength=total + 1) - np.bincount(base + flat.field("stop").to_numpy(), minlength=total + 1)
+    return np.cumsum(change[:total]) > 0
+
+
 def anchored_segments(codes: np.ndarray, offsets: np.ndarray, width: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Cover every window of ``width`` symbols by segments that share one sampled anchor.
 
