@@ -8,14 +8,17 @@ buckets follows the size of the input, so a bucket's size does not.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from boxoffice.llm import symbols
+
 PACKED = "bucket int, packed binary"
-_OPTIONS = pa.ipc.IpcWriteOptions(compression="zstd")
+_OPTIONS = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3))
 _SCHEMA = pa.schema([("bucket", pa.int32()), ("packed", pa.binary())])
 
 
@@ -63,3 +66,46 @@ class Packer:
 def unpacked(group: pa.Table) -> pa.Table:
     """The records of one bucket."""
     return pa.concat_tables(pa.ipc.open_stream(x.as_buffer()).read_all() for x in group["packed"].combine_chunks()).combine_chunks()
+
+
+def _document_hashes(ids: pa.Array) -> np.ndarray:
+    return symbols.mixed(pc.fill_null(ids, 0).to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64))
+
+
+def packed_ranges(docs: np.ndarray, starts: np.ndarray, stops: np.ndarray, buckets: int) -> pa.Table:
+    """Ranges of documents' texts as packed blocks, in the buckets that :func:`edit_texts` gives the documents."""
+    packer = Packer(buckets)
+    records = pa.record_batch({"doc_id": docs, "start": starts, "stop": stops})
+    return pa.Table.from_batches([*packer.add(_document_hashes(records["doc_id"]), records), *packer.flush()], _SCHEMA)
+
+
+def edit_texts(texts: DataFrame, ranges: DataFrame, buckets: int, edit: Callable[..., pa.Table], schema: str) -> DataFrame:
+    """Bring documents and the ranges found in them together, and apply ``edit`` to each bucket of documents.
+
+    ``edit`` gets the ids, the texts, and for each range its row among them,
+    its start and its stop.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packer = Packer(buckets)
+        for batch in symbols.text_slices(batches, limit=4 << 20):
+            yield from packer.add(_document_hashes(batch["doc_id"]), batch)
+        yield from packer.flush()
+
+    def apply(group: pa.Table) -> pa.Table:
+        blocks = [pa.ipc.open_stream(x.as_buffer()).read_all() for x in group["packed"].combine_chunks()]
+        found = [x for x in blocks if "start" in x.column_names]
+        documents = [x for x in blocks if "text" in x.column_names]
+        rows = pa.concat_tables(documents).combine_chunks()
+        ids = rows["doc_id"].combine_chunks()
+        at = (np.zeros(0, np.int64),) * 3
+        if found:
+            found = pa.concat_tables(found).sort_by("doc_id")
+            keys = found["doc_id"].to_numpy()
+            wanted = pc.fill_null(ids, -1).to_numpy(zero_copy_only=False)
+            low, high = np.searchsorted(keys, wanted), np.searchsorted(keys, wanted, "right")
+            places = symbols.ragged(low, high - low)
+            at = np.repeat(np.arange(len(ids)), high - low), found["start"].to_numpy()[places], found["stop"].to_numpy()[places]
+        return edit(ids, rows["text"].combine_chunks(), *at)
+
+    return texts.mapInArrow(pack, PACKED).union(ranges).groupBy("bucket").applyInArrow(apply, schema)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxoffice.llm import symbols
-from boxoffice.llm.exchange import PACKED, Packer, buckets_for, unpacked
+from boxoffice.llm.exchange import PACKED, Packer, buckets_for, edit_texts, packed_ranges, unpacked
 
 WIDTH = 35
 ANCHOR_WORDS = 6
@@ -64,7 +64,7 @@ def _recurring(codes: np.ndarray, offsets: np.ndarray, width: int) -> np.ndarray
     return found
 
 
-def _located(width: int):
+def _located(width: int, buckets: int):
     def locate(group: pa.Table) -> pa.Table:
         records = unpacked(group)
         data, offsets = symbols.joined(records["passage"].combine_chunks().cast(pa.large_binary()))
@@ -91,32 +91,29 @@ def _located(width: int):
                     stops.append(last + 1)
         rows = np.array(rows, np.int64)
         at = records["at"].to_numpy()[rows]
-        return pa.table({"doc_id": records["doc_id"].to_numpy()[rows], "start": at + np.array(begins, np.int64), "stop": at + np.array(stops, np.int64)})
+        return packed_ranges(records["doc_id"].to_numpy()[rows], at + np.array(begins, np.int64), at + np.array(stops, np.int64), buckets)
 
     return locate
 
 
-def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in symbols.text_slices(batches):
-        data, offsets = symbols.joined(batch.column("text"))
-        starts, ends, first_words = symbols.word_bounds(data, offsets)
-        removed = symbols.covered(batch.column("ranges"), first_words, len(starts))
-        starts, ends, owner = starts[~removed], ends[~removed], (np.searchsorted(first_words, np.flatnonzero(~removed), "right") - 1)
-        # Each kept word takes one more byte for the space after it, which the text's last word drops.
-        spaced = np.append(data, np.uint8(32))
-        sizes = ends - starts + 1
-        positions = symbols.ragged(starts, sizes)
-        closing = np.cumsum(sizes) - 1
-        positions[closing] = len(data)
-        final = np.ones(len(owner), bool)
-        final[:-1] = owner[1:] != owner[:-1]
-        keep = np.ones(len(positions), bool)
-        keep[closing[final]] = False
-        lengths = np.bincount(owner, sizes - final, len(batch)).astype(np.int64)
-        edges = np.concatenate([[0], np.cumsum(lengths)])
-        texts = pa.Array.from_buffers(pa.large_string(), len(batch), [None, pa.py_buffer(edges), pa.py_buffer(spaced[positions[keep]])])
-        counts = np.diff(first_words)
-        yield pa.record_batch({"doc_id": batch.column("doc_id"), "kept_text": texts.cast(pa.string()), "n_words": counts, "n_removed": counts - np.bincount(owner, minlength=len(batch))})
+def _cut_out(ids: pa.Array, texts: pa.Array, rows: np.ndarray, begins: np.ndarray, stops: np.ndarray) -> pa.Table:
+    data, offsets = symbols.joined(texts)
+    starts, ends, first_words = symbols.word_bounds(data, offsets)
+    removed = symbols.covered(first_words[rows] + begins, first_words[rows] + stops, len(starts))
+    owner = np.searchsorted(first_words, np.flatnonzero(~removed), "right") - 1
+    # Each kept word takes one more byte for the space after it, which the text's last word drops.
+    sizes = (ends - starts)[~removed] + 1
+    positions = symbols.ragged(starts[~removed], sizes)
+    closing = np.cumsum(sizes) - 1
+    positions[closing] = len(data)
+    final = np.ones(len(owner), bool)
+    final[:-1] = owner[1:] != owner[:-1]
+    keep = np.ones(len(positions), bool)
+    keep[closing[final]] = False
+    edges = np.concatenate([[0], np.cumsum(np.bincount(owner, sizes - final, len(ids)).astype(np.int64))])
+    kept = pa.Array.from_buffers(pa.large_string(), len(ids), [None, pa.py_buffer(edges), pa.py_buffer(np.append(data, np.uint8(32))[positions[keep]])])
+    counts = np.diff(first_words)
+    return pa.table({"doc_id": ids, "kept_text": kept.cast(pa.string()), "n_words": counts, "n_removed": counts - np.bincount(owner, minlength=len(ids))})
 
 
 def remove_recurring_phrases(docs: DataFrame, width: int = WIDTH) -> DataFrame:
@@ -132,10 +129,9 @@ def remove_recurring_phrases(docs: DataFrame, width: int = WIDTH) -> DataFrame:
         texts.where("doc_id is not null and text is not null")
         .mapInArrow(_segments(width, buckets), PACKED)
         .groupBy("bucket")
-        .applyInArrow(_located(width), "doc_id long, start long, stop long")
+        .applyInArrow(_located(width, buckets), PACKED)
     )
-    ranges = found.groupBy("doc_id").agg(F.collect_set(F.struct("start", "stop")).alias("ranges"))
-    return texts.join(ranges, "doc_id", "left").mapInArrow(_cut_out, "doc_id long, kept_text string, n_words long, n_removed long")
+    return edit_texts(texts, found, buckets, _cut_out, "doc_id long, kept_text string, n_words long, n_removed long")
 
 
 def recurring_phrase_removal(spark: SparkSession, source: str) -> DataFrame:

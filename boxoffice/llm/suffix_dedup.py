@@ -24,10 +24,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxoffice.llm import symbols
-from boxoffice.llm.exchange import PACKED, Packer, buckets_for, unpacked
+from boxoffice.llm.exchange import PACKED, Packer, buckets_for, edit_texts, packed_ranges, unpacked
 
 WIDTH = 50
-ANCHOR_BYTES = 12
+ANCHOR_BYTES = 8
 RANGE_BYTES = 1 << 20
 
 
@@ -59,7 +59,7 @@ def _suffixes(width: int, buckets: int):
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = Packer(buckets)
-        for batch in symbols.text_slices(batches):
+        for batch in symbols.text_slices(batches, limit=1 << 20):
             data, offsets = symbols.joined(batch.column("text"))
             begin, length, anchor, hashes = symbols.anchored_segments(symbols.byte_codes(data), offsets, width, gram)
             if not len(begin):
@@ -173,7 +173,7 @@ def _recurring(rows: np.ndarray, right: np.ndarray, left_rows: np.ndarray, left:
     return keep
 
 
-def _repeats(width: int):
+def _repeats(width: int, buckets: int):
     def resolve(group: pa.Table) -> pa.Table:
         records = unpacked(group)
         shared = records["shared"].to_numpy().astype(np.int64)
@@ -208,7 +208,7 @@ def _repeats(width: int):
             least = np.repeat(docs[rows_here[first]], np.diff(np.append(first, len(key))))
             later = rows_here[docs[rows_here] > least]
             found.append(np.stack([docs[later], at[later] - back, at[later] + ahead]))
-        return _joined_ranges(np.concatenate(found, 1))
+        return packed_ranges(*_joined_ranges(np.concatenate(found, 1)), buckets)
 
     return resolve
 
@@ -221,36 +221,26 @@ def _prefix_hashes(rows: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def _joined_ranges(found: np.ndarray) -> pa.Table:
-    """Overlapping ranges of a document as one."""
+def _joined_ranges(found: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Overlapping ranges of a document as one; all are equally long."""
     docs, starts, stops = found[:, np.lexsort((found[1], found[0]))]
     fresh = np.ones(len(docs), bool)
     fresh[1:] = (docs[1:] != docs[:-1]) | (starts[1:] > stops[:-1])
     first = np.flatnonzero(fresh)
     last = np.append(first[1:], len(docs)) - 1 if len(first) else first
-    return pa.table({"doc_id": docs[first], "start": starts[first], "stop": stops[last]})
-
-
-def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in symbols.text_slices(batches):
-        data, offsets = symbols.joined(batch.column("text"))
-        removed = symbols.covered(batch.column("ranges"), offsets, len(data))
-        opening = removed.copy()
-        opening[1:] &= ~removed[:-1]
-        firsts = offsets[:-1][offsets[:-1] < len(data)]
-        opening[firsts] = removed[firsts]
-        cut, runs = np.concatenate([[0], np.cumsum(removed)]), np.concatenate([[0], np.cumsum(opening)])
-        sizes = np.diff(offsets)
-        n_removed = np.diff(cut[offsets])
-        yield pa.record_batch(
-            {
-                "doc_id": batch.column("doc_id"),
-                "kept": binary_array(data[~removed], sizes - n_removed),
-                "n_bytes": sizes,
-                "n_removed": n_removed,
-                "n_spans": np.diff(runs[offsets]),
-            }
-        )
+    return docs[first], starts[first], stops[last]
+
+
+def _cut_out(ids: pa.Array, texts: pa.Array, rows: np.ndarray, begins: np.ndarray, stops: np.ndarray) -> pa.Table:
+    data, offsets = symbols.joined(texts)
+    removed = symbols.covered(offsets[rows] + begins, offsets[rows] + stops, len(data))
+    opening = removed.copy()
+    opening[1:] &= ~removed[:-1]
+    firsts = offsets[:-1][offsets[:-1] < len(data)]
+    opening[firsts] = removed[firsts]
+    cut, runs = np.concatenate([[0], np.cumsum(removed)]), np.concatenate([[0], np.cumsum(opening)])
+    sizes, n_removed = np.diff(offsets), np.diff(cut[offsets])
+    return pa.table({"doc_id": ids, "kept": binary_array(data[~removed], sizes - n_removed), "n_bytes": sizes, "n_removed": n_removed, "n_spans": np.diff(runs[offsets])})
 
 
 def remove_repeated_bytes(docs: DataFrame, width: int = WIDTH) -> DataFrame:
@@ -267,10 +257,9 @@ def remove_repeated_bytes(docs: DataFrame, width: int = WIDTH) -> DataFrame:
         texts.where("doc_id is not null and text is not null")
         .mapInArrow(_suffixes(width, buckets), PACKED)
         .groupBy("bucket")
-        .applyInArrow(_repeats(width), "doc_id long, start long, stop long")
+        .applyInArrow(_repeats(width, buckets), PACKED)
     )
-    ranges = found.groupBy("doc_id").agg(F.collect_set(F.struct("start", "stop")).alias("ranges"))
-    return texts.join(ranges, "doc_id", "left").mapInArrow(_cut_out, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
+    return edit_texts(texts, found, buckets, _cut_out, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
 
 
 def repeated_byte_removal(spark: SparkSession, source: str) -> DataFrame:

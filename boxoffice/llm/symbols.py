@@ -129,16 +129,14 @@ def inside(offsets: np.ndarray, width: int, total: int) -> np.ndarray:
 
 
 def sliding_argmin(values: np.ndarray, width: int) -> np.ndarray:
-    """For each run of ``width`` values, the position of its smallest; the first of equal ones."""
-    n = len(values)
-    place = np.arange(n, dtype=np.int64)
+    """For each run of ``width`` hashes, the position of the smallest by its upper half; the first of equal ones."""
+    ranked = (values & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(values), dtype=np.uint64)
     step = 1
     while step < width:
         shift = min(step, width - step)
-        later = values[place[shift:]] < values[place[:-shift]]
-        place = np.where(later, place[shift:], place[:-shift])
+        ranked = np.minimum(ranked[shift:], ranked[:-shift])
         step += shift
-    return place
+    return (ranked & np.uint64(0xFFFFFFFF)).astype(np.int64)
 
 
 def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -150,12 +148,9 @@ def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - before, lengths) + np.arange(total)
 
 
-def covered(ranges: pa.Array, firsts: np.ndarray, total: int) -> np.ndarray:
-    """Which symbols lie in any of their text's ranges, given as lists of start and stop."""
-    counts = ranges.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-    flat = ranges.flatten()
-    base = np.repeat(firsts[:-1], counts)
-    change = np.bincount(base + flat.field("start").to_numpy(), minlength=total + 1) - np.bincount(base + flat.field("stop").to_numpy(), minlength=total + 1)
+def covered(starts: np.ndarray, stops: np.ndarray, total: int) -> np.ndarray:
+    """Which of ``total`` positions lie in any of the ranges."""
+    change = np.bincount(starts, minlength=total + 1) - np.bincount(stops, minlength=total + 1)
     return np.cumsum(change[:total]) > 0
 
 
