@@ -64,6 +64,17 @@ def _recurring(codes: np.ndarray, offsets: np.ndarray, width: int) -> np.ndarray
     return found
 
 
+def _occurrences(automaton: ahocorasick.Automaton, words: tuple[int, ...]) -> list[tuple[int, int]]:
+    """Where the automaton's passages stand among the words, overlapping ones as one range."""
+    ranges: list[tuple[int, int]] = []
+    for last, size in automaton.iter(words):
+        start = last + 1 - size
+        while ranges and ranges[-1][1] >= start:
+            start = min(start, ranges.pop()[0])
+        ranges.append((start, last + 1))
+    return ranges
+
+
 def _located(width: int, buckets: int):
     def locate(group: pa.Table) -> pa.Table:
         records = unpacked(group)
@@ -72,26 +83,27 @@ def _located(width: int, buckets: int):
         codes = symbols.word_hashes(data, starts, ends)
         found = _recurring(codes, first_words, width)
         owners = np.searchsorted(first_words, np.flatnonzero(found), "right") - 1
-        rows, begins, stops = [], [], []
+        spans = np.zeros((0, 3), np.int64)
         if len(owners):
             # Neighbouring recurring windows form one passage; no window starts in a segment's last words, so runs end there.
             edges = np.diff(found.astype(np.int8), prepend=0)
             opens, closes = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1) + width - 1
             _, kept = np.unique(symbols.span_hashes(codes, opens, closes), return_index=True)
-            numbers = np.unique(codes, return_inverse=True)[1].tolist()
+            numbers = np.unique(codes, return_inverse=True)[1].astype(np.int32)
             automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH, ahocorasick.KEY_SEQUENCE)
             for start, stop in zip(opens[kept].tolist(), closes[kept].tolist()):
-                automaton.add_word(tuple(numbers[start:stop]))
+                automaton.add_word(tuple(numbers[start:stop].tolist()))
             automaton.make_automaton()
-            for row in np.unique(owners).tolist():
-                low, high = int(first_words[row]), int(first_words[row + 1])
-                for last, size in automaton.iter(tuple(numbers[low:high])):
-                    rows.append(row)
-                    begins.append(last + 1 - size)
-                    stops.append(last + 1)
-        rows = np.array(rows, np.int64)
-        at = records["at"].to_numpy()[rows]
-        return packed_ranges(records["doc_id"].to_numpy()[rows], at + np.array(begins, np.int64), at + np.array(stops, np.int64), buckets)
+            # Copies of a segment hold the same passages, so each distinct one streams through once.
+            rows = np.unique(owners)
+            _, first, copy_of = np.unique(symbols.span_hashes(codes, first_words[rows], first_words[rows + 1]), return_index=True, return_inverse=True)
+            located = [_occurrences(automaton, tuple(numbers[first_words[row] : first_words[row + 1]].tolist())) for row in rows[first].tolist()]
+            counts = np.array([len(x) for x in located])
+            places = symbols.ragged((np.cumsum(counts) - counts)[copy_of], counts[copy_of])
+            flat = np.array([x for spans in located for x in spans], np.int64).reshape(-1, 2)[places]
+            spans = np.column_stack([np.repeat(rows, counts[copy_of]), flat])
+        at = records["at"].to_numpy()[spans[:, 0]]
+        return packed_ranges(records["doc_id"].to_numpy()[spans[:, 0]], at + spans[:, 1], at + spans[:, 2], buckets)
 
     return locate
 
