@@ -144,16 +144,24 @@ def _packed_signatures(width: int, similarity: float, buckets: int):
 
 
 def _shared(group: pa.Table) -> pa.Table:
-    """The signatures that two or more sets of a bucket share, with their sets."""
+    """The groups of sets that share a signature in this bucket.
+
+    Near copies share most of their signatures, so a group is named after its
+    members: it then counts once, however many signatures and buckets have it.
+    """
     records = unpacked(group)
     values, docs = records["signature"].to_numpy(), records["doc_id"].to_numpy()
     order = np.lexsort((docs, values))
     values, docs = values[order], docs[order]
-    same = values[1:] == values[:-1]
-    keep = np.zeros(len(values), bool)
-    keep[1:] |= same
-    keep[:-1] |= same
-    return pa.table({"signature": values[keep].view(np.int64), "doc_id": docs[keep]})
+    fresh = np.ones(len(values), bool)
+    fresh[1:] = (values[1:] != values[:-1]) | (docs[1:] != docs[:-1])
+    values, docs = values[fresh], docs[fresh]
+    first = np.flatnonzero(np.diff(values, prepend=~values[:1]))
+    sizes = np.diff(np.append(first, len(values)))
+    names = symbols.mixed(np.add.reduceat(symbols.mixed(docs.view(np.uint64)), first) + sizes.astype(np.uint64)) if len(first) else values
+    shared = np.flatnonzero(sizes > 1)
+    shared = shared[np.unique(names[shared], return_index=True)[1]]
+    return pa.table({"signature": np.repeat(names[shared].view(np.int64), sizes[shared]), "doc_id": docs[symbols.ragged(first[shared], sizes[shared])]})
 
 
 def _features(width: int):
