@@ -71,15 +71,15 @@ def bands(similarity: float) -> list[int]:
     return tops
 
 
-def _signed(features: np.ndarray, firsts: np.ndarray, band: int, top: int, similarity: float) -> tuple[np.ndarray, np.ndarray]:
-    """Signatures of sets for one band, and the set each belongs to."""
+def _signed(features: np.ndarray, firsts: np.ndarray, band: int, top: int, similarity: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Signatures of sets for one band, the set each belongs to, and how many of them each set shares with any partner at least."""
     sizes = np.diff(firsts)
     limit = int(2 * top * (1 - similarity) / (1 + similarity) + 1e-9)
     if not limit:  # only equal sets are similar enough
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.ones(len(sizes), np.int64)
     subsets = top <= SUBSET_SIZE
     # Sized so that more than `limit` partitions have features; a set with fewer also signs the empty ones.
-    groups = (limit + 2) // 2 if subsets else limit + limit // 10 + 10
+    groups = (limit + 2) // 2 if subsets else limit + limit * 3 // 10 + 10
     owner = np.repeat(np.arange(len(sizes)), sizes)
     spread = symbols.mixed(features ^ np.uint64(band * 2 + 1))
     cell = owner * groups + (spread % np.uint64(groups)).astype(np.int64)
@@ -91,7 +91,7 @@ def _signed(features: np.ndarray, firsts: np.ndarray, band: int, top: int, simil
         sums = symbols.mixed(sums).reshape(-1, 3)
         pairs = np.stack([symbols.mixed(sums[:, a] * np.uint64(3) + sums[:, b] + np.uint64(a)) for a, b in ((0, 1), (0, 2), (1, 2))], 1).ravel()
         place = np.tile(np.arange(groups * 3, dtype=np.uint64), len(sizes))
-        return symbols.mixed(pairs + symbols.mixed(place + salt)), np.repeat(np.arange(len(sizes)), groups * 3)
+        return symbols.mixed(pairs + symbols.mixed(place + salt)), np.repeat(np.arange(len(sizes)), groups * 3), np.ones(len(sizes), np.int64)
     order = np.argsort(cell, kind="stable")
     cell, spread = cell[order], spread[order]
     first = np.flatnonzero(np.diff(cell, prepend=-1))
@@ -99,24 +99,26 @@ def _signed(features: np.ndarray, firsts: np.ndarray, band: int, top: int, simil
     cells = cell[first]
     signatures = symbols.mixed(sums + symbols.mixed((cells % groups).astype(np.uint64) + salt))
     owners = cells // groups
-    sparse = np.flatnonzero(np.bincount(owners, minlength=len(sizes)) <= limit)
-    return np.concatenate([signatures, np.full(len(sparse), symbols.mixed(np.array([salt]))[0])]), np.concatenate([owners, sparse])
+    sure = np.bincount(owners, minlength=len(sizes)) - limit
+    sparse = np.flatnonzero(sure <= 0)
+    return np.concatenate([signatures, np.full(len(sparse), symbols.mixed(np.array([salt]))[0])]), np.concatenate([owners, sparse]), np.maximum(sure, 1)
 
 
-def signatures(features: np.ndarray, firsts: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
-    """All signatures of the sets: for the band of their size and for the next one."""
+def signatures(features: np.ndarray, firsts: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All signatures of the sets, for the band of their size and for the next one; their sets; and how many each set surely shares with a partner."""
     tops = bands(similarity)
     sizes = np.diff(firsts)
     own = np.searchsorted(tops, sizes)
-    found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
+    found, needed = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))], np.full(len(sizes), 1 << 30)
     for band in np.unique(np.concatenate([own, own + 1])).tolist():
         # Sets of this band meet those of the band below, which sign for it too.
         rows = np.flatnonzero((sizes > 0) & ((own == band) | (own + 1 == band) & (sizes >= similarity * (tops[band - 1] + 1))))
         if len(rows):
             places = symbols.ragged(firsts[rows], sizes[rows])
-            values, owners = _signed(features[places], np.concatenate([[0], np.cumsum(sizes[rows])]), band, tops[band], similarity)
+            values, owners, sure = _signed(features[places], np.concatenate([[0], np.cumsum(sizes[rows])]), band, tops[band], similarity)
             found.append((values, rows[owners]))
-    return np.concatenate([x for x, _ in found]), np.concatenate([x for _, x in found])
+            needed[rows] = np.minimum(needed[rows], sure)
+    return np.concatenate([x for x, _ in found]), np.concatenate([x for _, x in found]), needed
 
 
 def _fingerprints(width: int):
@@ -135,9 +137,9 @@ def _packed_signatures(width: int, similarity: float, buckets: int):
         packer = Packer(buckets)
         for batch in symbols.text_slices(batches):
             features, firsts = shingle_sets(batch.column("text"), width)
-            values, owners = signatures(features, firsts, similarity)
+            values, owners, needed = signatures(features, firsts, similarity)
             ids = batch["doc_id"].to_numpy()[owners]
-            yield from packer.add(values, pa.record_batch({"signature": values, "doc_id": ids}))
+            yield from packer.add(values, pa.record_batch({"signature": values, "doc_id": ids, "needed": needed[owners].astype(np.int32)}))
         yield from packer.flush()
 
     return sign
@@ -147,21 +149,23 @@ def _shared(group: pa.Table) -> pa.Table:
     """The groups of sets that share a signature in this bucket.
 
     Near copies share most of their signatures, so a group is named after its
-    members: it then counts once, however many signatures and buckets have it.
+    members and comes once, with the number of times it was found.
     """
     records = unpacked(group)
-    values, docs = records["signature"].to_numpy(), records["doc_id"].to_numpy()
+    values, docs, needed = (records[name].to_numpy() for name in ("signature", "doc_id", "needed"))
     order = np.lexsort((docs, values))
-    values, docs = values[order], docs[order]
+    values, docs, needed = values[order], docs[order], needed[order]
     fresh = np.ones(len(values), bool)
     fresh[1:] = (values[1:] != values[:-1]) | (docs[1:] != docs[:-1])
-    values, docs = values[fresh], docs[fresh]
+    values, docs, needed = values[fresh], docs[fresh], needed[fresh]
     first = np.flatnonzero(np.diff(values, prepend=~values[:1]))
     sizes = np.diff(np.append(first, len(values)))
     names = symbols.mixed(np.add.reduceat(symbols.mixed(docs.view(np.uint64)), first) + sizes.astype(np.uint64)) if len(first) else values
     shared = np.flatnonzero(sizes > 1)
-    shared = shared[np.unique(names[shared], return_index=True)[1]]
-    return pa.table({"signature": np.repeat(names[shared].view(np.int64), sizes[shared]), "doc_id": docs[symbols.ragged(first[shared], sizes[shared])]})
+    _, one, times = np.unique(names[shared], return_index=True, return_counts=True)
+    shared = shared[one]
+    rows = symbols.ragged(first[shared], sizes[shared])
+    return pa.table({"signature": np.repeat(names[shared].view(np.int64), sizes[shared]), "doc_id": docs[rows], "needed": needed[rows], "times": np.repeat(times, sizes[shared])})
 
 
 def _features(width: int):
@@ -214,8 +218,12 @@ def similar_sets(docs: DataFrame, width: int = SHINGLE, similarity: float = SIMI
     # One document of each class is signed. Spark broadcasts the list of copies only while it is small.
     distinct = texts.where("doc_id is not null and text is not null").join(copies.select("doc_id"), "doc_id", "left_anti")
     buckets = buckets_for(texts, BUCKET_BYTES)
-    shared = distinct.mapInArrow(_packed_signatures(width, similarity, buckets), PACKED).groupBy("bucket").applyInArrow(_shared, "signature long, doc_id long")
-    members = kept(shared.distinct(), "members")
+    shared = distinct.mapInArrow(_packed_signatures(width, similarity, buckets), PACKED).groupBy("bucket").applyInArrow(_shared, "signature long, doc_id long, needed int, times long")
+    shared = kept(shared, "shared")
+    # A common passage lets documents share a few signatures; one with a partner shares far more.
+    enough = shared.groupBy("doc_id").agg((F.sum("times") >= F.max("needed")).alias("enough")).where("enough").select("doc_id")
+    grouped = shared.join(enough, "doc_id").groupBy("signature", "doc_id")
+    members = kept(grouped.agg(F.max("needed").alias("needed"), F.sum("times").alias("times")), "members")
     candidates = kept(members.select("doc_id").distinct(), "candidates")
     features = kept(distinct.join(candidates, "doc_id", "left_semi").mapInArrow(_features(width), "doc_id long, features binary"), "features")
 
@@ -225,18 +233,19 @@ def similar_sets(docs: DataFrame, width: int = SHINGLE, similarity: float = SIMI
         near = F.least(F.length("one"), F.length("two")) >= similarity * F.greatest(F.length("one"), F.length("two")) - 1e-6
         return pairs.join(one, "a").join(two, "b").where(near).select("a", "b", "one", "two").mapInArrow(_similar(similarity), "a long, b long")
 
-    # First compare each set with the smallest id that shares a signature; this settles most groups of near copies.
-    centres = members.groupBy("signature").agg(F.min("doc_id").alias("a"))
-    pairs = members.join(centres, "signature").where("doc_id <> a").select("a", F.col("doc_id").alias("b")).distinct()
-    first = kept(links(pairs), "links")
-    # Then compare what shares a signature and is not yet in one group.
+    # First compare each set with one that leads a group, the one it shares most signatures with; this settles most near copies.
+    leaders = members.groupBy("signature").agg(F.min("doc_id").alias("a"))
+    pairs = members.join(leaders, "signature").where("doc_id <> a").groupBy("a", F.col("doc_id").alias("b")).agg(F.sum("times").alias("times"))
+    first = kept(links(pairs.groupBy("b").agg(F.max(F.struct("times", "a")).alias("best")).select("best.a", "b")), "links")
+    # Then compare what is not yet in one group and shares as many signatures as similar sets must.
     roots = kept(components(first), "roots")
-    grouped = members.join(roots, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
-    open_signatures = grouped.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("signature")
-    still = kept(grouped.join(open_signatures, "signature"), "open")
-    one = still.select("signature", F.col("doc_id").alias("a"), F.col("root").alias("root_a"))
-    two = still.select("signature", F.col("doc_id").alias("b"), F.col("root").alias("root_b"))
-    rest = one.join(two, "signature").where("a < b and root_a <> root_b").select("a", "b").distinct().join(pairs, ["a", "b"], "left_anti")
+    rooted = members.join(roots, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+    mixed = rooted.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("signature")
+    still = kept(rooted.join(mixed, "signature"), "open")
+    one = still.select("signature", "times", F.col("doc_id").alias("a"), F.col("root").alias("root_a"), F.col("needed").alias("needed_a"))
+    two = still.select("signature", F.col("doc_id").alias("b"), F.col("root").alias("root_b"), F.col("needed").alias("needed_b"))
+    met = one.join(two, "signature").where("a < b and root_a <> root_b").groupBy("a", "b")
+    rest = met.agg(F.sum("times").alias("times"), F.max(F.greatest("needed_a", "needed_b")).alias("needed")).where("times >= needed").select("a", "b")
     found = links(rest).union(first).union(copies.select(F.col("root").alias("a"), F.col("doc_id").alias("b")))
     return sets.select("doc_id", "n_shingles").join(components(found), "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"))
 
