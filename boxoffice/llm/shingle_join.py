@@ -234,7 +234,10 @@ def similar_sets(docs: DataFrame, width: int = SHINGLE, similarity: float = SIMI
         return pairs.join(one, "a").join(two, "b").where(near).select("a", "b", "one", "two").mapInArrow(_similar(similarity), "a long, b long")
 
     # First compare each set with one that leads a group, the one it shares most signatures with; this settles most near copies.
-    leaders = members.groupBy("signature").agg(F.min("doc_id").alias("a"))
+    # The leader is the member that meets others most often: of edited copies, the original as a rule.
+    sizes = members.groupBy("signature").agg(F.count("*").alias("size"))
+    weights = members.join(sizes, "signature").groupBy("doc_id").agg(F.sum(F.col("times") * F.col("size")).alias("weight"))
+    leaders = members.join(weights, "doc_id").groupBy("signature").agg(F.max(F.struct("weight", -F.col("doc_id"), "doc_id")).getField("doc_id").alias("a"))
     pairs = members.join(leaders, "signature").where("doc_id <> a").groupBy("a", F.col("doc_id").alias("b")).agg(F.sum("times").alias("times"))
     first = kept(links(pairs.groupBy("b").agg(F.max(F.struct("times", "a")).alias("best")).select("best.a", "b")), "links")
     # Then compare what is not yet in one group and shares as many signatures as similar sets must.
@@ -250,6 +253,12 @@ def similar_sets(docs: DataFrame, width: int = SHINGLE, similarity: float = SIMI
     return sets.select("doc_id", "n_shingles").join(components(found), "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"))
 
 
+def one_of_each_group(docs: DataFrame) -> DataFrame:
+    """The document with the smallest ``doc_id`` of each group, and all without links or ``doc_id``, with all their columns."""
+    copies = similar_sets(docs).where("doc_id <> component_id").select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+
+
 def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
     """Each document's group of near copies: five-word shingles, similarity of 0.8 or more."""
     return similar_sets(spark.read.parquet(f"{source}/documents.parquet"))
