@@ -4,10 +4,9 @@
   list the lines a load would reject.  ``publish_feed`` is the all-or-nothing
   load: it writes nothing while any line is invalid.
 - ``table_append``: append the valid feed lines under the load's explicit
-  column list.  Each feed file lands in its own partition of the target and
-  is written with dynamic partition overwrite, so a rerun after a stop, or
-  after success, replaces exactly the files it writes: nothing is appended
-  twice and nothing is lost.
+  column list.  A line is known by its file and number and only new or changed
+  lines are written, so a rerun after a stop, or after success, appends nothing
+  twice and loses nothing.
 - ``column_defaults``: a load under a column list gets the declared defaults
   for omitted columns; supplied NULLs stay NULL.
 - ``tsv_export``: the fact in its headerless ten-column TSV load layout.
@@ -28,11 +27,10 @@ from boxoffice.operators.dense_ids import dense_ids
 from boxoffice.plans import reports
 from boxoffice.sources import delimited, feed
 from boxoffice.warehouse import Warehouse
-from boxoffice.workspace import new_folder
+from boxoffice.workspace import new_folder, read_if_present
 
 LOAD_COLUMNS = S.FACT_LOAD.fieldNames()
 BATCH_COLUMN = "load_batch"
-BASE_BATCH = "initial"
 
 
 class FeedRejected(RuntimeError):
@@ -54,16 +52,15 @@ def ticket_feed_check(spark: SparkSession, source) -> DataFrame:
 def publish_feed(spark: SparkSession, feed_lines: DataFrame, target: str) -> int:
     """All-or-nothing load of a feed into a fact folder: raise ``FeedRejected`` if any line is invalid.
 
-    Returns the number of rows published.  Nothing is written when a line is
-    rejected.
+    Returns the number of rows the feed holds.  Nothing is written when a line
+    is rejected; what earlier feeds published stays.
     """
     bad = feed.rejected_lines(feed_lines).limit(10).collect()
     if bad:
         detail = "; ".join(f"{r.file_name}:{r.line_no} {r.reason}" for r in bad)
         raise FeedRejected(f"ticket feed has invalid lines, nothing loaded: {detail}")
-    rows = feed.valid_lines(feed_lines).select(*LOAD_COLUMNS)
-    append_batches(rows.withColumn(BATCH_COLUMN, F.lit("feed")), target)
-    return spark.read.parquet(target).where(F.col(BATCH_COLUMN) == "feed").count()
+    append_feed(spark, feed_lines, target)
+    return feed_lines.count()
 
 
 def insert_columns(df: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
@@ -93,34 +90,43 @@ def column_defaults(spark: SparkSession, source) -> DataFrame:
     return insert_columns(wh.fact, "fact_load", listed)
 
 
-def append_batches(rows: DataFrame, target: str) -> None:
-    """Write rows into ``target`` partitioned by ``load_batch``, replacing only the batches written.
-
-    Dynamic partition overwrite makes the append idempotent: repeating it
-    rewrites the same partitions with the same rows.
-    """
-    (
-        rows.select(*LOAD_COLUMNS, BATCH_COLUMN)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH_COLUMN)
-        .parquet(target)
-    )
+def appended_lines(spark: SparkSession, target: str) -> DataFrame | None:
+    """The newest state of every feed line appended to ``target``, rejected ones included; None before the first append."""
+    written = read_if_present(spark, target)
+    if written is None:
+        return None
+    state = F.max_by(F.struct("accepted", *LOAD_COLUMNS), BATCH_COLUMN).alias("state")
+    return written.groupBy("file_name", "line_no").agg(state).select("file_name", "line_no", "state.*")
 
 
 def append_feed(spark: SparkSession, feed_lines: DataFrame, target: str) -> None:
-    """Append the valid feed lines to the fact folder, one partition per feed file."""
-    valid = feed.valid_lines(feed_lines, extra=("file_name",))
-    append_batches(valid.withColumn(BATCH_COLUMN, F.concat(F.lit("feed-"), F.col("file_name"))), target)
+    """Append the feed lines that ``target`` lacks or holds in another state.
+
+    A line is known by its file and number.  A rerun finds nothing new, later
+    lines of a file are added, and a corrected line takes the place of the old
+    one, also when the correction makes it invalid.  Files already written are
+    never touched.
+    """
+    columns = ["file_name", "line_no", "accepted", *LOAD_COLUMNS]
+    lines, known, batch = feed.parse_feed(feed_lines).select(*columns), appended_lines(spark, target), 0
+    if known is not None:
+        batch = spark.read.parquet(target).agg(F.max(BATCH_COLUMN)).first()[0]
+        batch = 0 if batch is None else batch + 1
+        same = [lines[name].eqNullSafe(known[name]) for name in columns]
+        lines = lines.join(known, same, "left_anti")
+    lines.withColumn(BATCH_COLUMN, F.lit(batch)).write.mode("append").parquet(target)
 
 
 def table_append(spark: SparkSession, source, target: str | None = None) -> DataFrame:
-    """The fact table after appending the export's valid lines; rerunnable without loss or repeats."""
+    """The fact table with the export's valid lines appended; rerunnable without loss or repeats.
+
+    Only the feed's rows are written, to ``target``; the fact stays in place.
+    """
     wh = Warehouse.open(spark, source)
     target = target or new_folder(spark, "fact-append")
-    append_batches(insert_columns(wh.fact, "fact_load", LOAD_COLUMNS).withColumn(BATCH_COLUMN, F.lit(BASE_BATCH)), target)
     append_feed(spark, wh.table("ticket_feed"), target)
-    return spark.read.parquet(target).select(*LOAD_COLUMNS)
+    appended = appended_lines(spark, target).where("accepted").select(*LOAD_COLUMNS)
+    return insert_columns(wh.fact, "fact_load", LOAD_COLUMNS).unionByName(appended)
 
 
 def tsv_export(spark: SparkSession, source, target: str | None = None) -> DataFrame:
@@ -250,12 +256,3 @@ SELECT ROW_NUMBER() OVER (ORDER BY received_at NULLS FIRST, ticket_id NULLS FIRS
        ticket_price, ticket_count, received_at
 FROM fact_ticket_sales
 """
-
-CSV_REPORT_EXPORT_SQL = f"""
-SELECT NULLIF(cinema_city, '') AS cinema_city, NULLIF(cinema_name, '') AS cinema_name, total_sales_2018, sales_rank
-FROM ({reports.CINEMA_SALES_RANK_SQL}) AS q11
-"""
-
-RUN_REPORTS_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{name}' AS report_name, COUNT(*) AS row_count FROM ({sql}) AS r" for name, sql in reports.REPORT_SQL.items()
-)

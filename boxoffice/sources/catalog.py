@@ -19,11 +19,7 @@ def _ddl(schema: T.StructType) -> str:
 
 
 def drop_namespace(spark: SparkSession, namespace: str) -> None:
-    """Drop every table of the namespace, then the namespace itself."""
-    if not spark.catalog.databaseExists(namespace):
-        return
-    for t in spark.catalog.listTables(namespace):
-        spark.sql(f"DROP TABLE IF EXISTS `{namespace}`.`{t.name}`")
+    """Drop the namespace with all its tables and views."""
     spark.sql(f"DROP DATABASE IF EXISTS `{namespace}` CASCADE")
 
 

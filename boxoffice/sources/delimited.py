@@ -78,5 +78,5 @@ def write_csv_report(df: DataFrame, path: str) -> str:
 
 def read_csv_report(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A written report read back with its types."""
-    options = dict(CSV_OPTIONS, mode="FAILFAST")
+    options = dict(CSV_OPTIONS, mode="FAILFAST", multiLine="true")
     return spark.read.schema(schema).options(**options).csv(path)

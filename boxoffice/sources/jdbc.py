@@ -38,7 +38,7 @@ def read_table(spark: SparkSession, url: str, table: str, key: str, partitions:
         spark.read.jdbc(url, f"(SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {table}) bounds", properties=props)
         .collect()[0]
     )
-    lo, hi = bounds["lo"] or bounds["LO"], bounds["hi"] or bounds["HI"]
+    lo, hi = bounds
     if lo is None:
         df = spark.read.jdbc(url, table, properties=props)
     else:

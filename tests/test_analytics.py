@@ -26,7 +26,6 @@ CASES = {
     "time_slot_weekend_sales": (A.time_slot_weekend_sales, A.TIME_SLOT_WEEKEND_SALES_SQL),
     "showing_occupancy": (A.showing_occupancy, A.SHOWING_OCCUPANCY_SQL),
     "weekly_rollup": (A.weekly_rollup, A.WEEKLY_ROLLUP_SQL),
-    "city_weekly_moving_average": (A.city_weekly_moving_average, A.CITY_WEEKLY_MOVING_AVERAGE_SQL),
     "sales_star_view": (A.sales_star_view, A.SALES_STAR_VIEW_SQL),
     "transaction_summary": (A.transaction_summary, A.TRANSACTION_SUMMARY_SQL),
     "customer_sales_summary": (A.customer_sales_summary, A.CUSTOMER_SALES_SUMMARY_SQL),

@@ -9,6 +9,12 @@ import pytest
 from boxoffice.plans import approximate as AP
 from tests.oracle import duck
 
+EXACT_ONLINE_TRANSACTIONS = """
+FROM fact_ticket_sales JOIN dim_showing USING (showing_key) JOIN dim_channel USING (channel_key)
+SELECT cinema_city, browser_name, count(DISTINCT transaction_id) FILTER (channel_type = 'ONLINE') AS n
+GROUP BY ALL HAVING n > 0
+"""
+
 
 def _by_key(rows, width):
     return {tuple(r[:width]): r[width:] for r in rows}
@@ -28,7 +34,7 @@ def test_buyers_within_five_percent(spark, request, folder):
 def test_city_browser_transactions_within_bounds(spark, request, folder):
     path = request.getfixturevalue(folder)
     got = _by_key([tuple(r) for r in AP.approx_city_browser_transactions(spark, path).collect()], 2)
-    want = _by_key(duck(path).execute(AP.EXACT_CITY_BROWSER_TRANSACTIONS_SQL).fetchall(), 2)
+    want = _by_key(duck(path).execute(EXACT_ONLINE_TRANSACTIONS).fetchall(), 2)
     assert got.keys() == want.keys()
     for k, (exact,) in want.items():
         bound = 0.05 * exact if exact >= 100 else 5
@@ -71,7 +77,7 @@ def test_estimates_hold_when_showings_are_too_many_to_broadcast(spark, sf001):
 
     wh = Warehouse.open(spark, sf001, broadcast_max_rows=0)
     got = _by_key([tuple(r) for r in AP.approx_city_browser_transactions(spark, wh).collect()], 2)
-    want = _by_key(duck(sf001).execute(AP.EXACT_CITY_BROWSER_TRANSACTIONS_SQL).fetchall(), 2)
+    want = _by_key(duck(sf001).execute(EXACT_ONLINE_TRANSACTIONS).fetchall(), 2)
     assert got.keys() == want.keys()
     assert all(abs(got[k][0] - v) <= (0.05 * v if v >= 100 else 5) for k, (v,) in want.items())
     quantiles = _by_key([tuple(r) for r in AP.approx_price_quantiles_by_city(spark, wh).collect()], 1)

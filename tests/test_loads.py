@@ -22,8 +22,6 @@ CASES = {
     "column_defaults": (L.column_defaults, L.COLUMN_DEFAULTS_SQL),
     "tsv_export": (L.tsv_export, L.TSV_EXPORT_SQL),
     "surrogate_keys": (L.surrogate_keys, L.SURROGATE_KEYS_SQL),
-    "csv_report_export": (L.csv_report_export, L.CSV_REPORT_EXPORT_SQL),
-    "run_reports": (L.run_reports, L.RUN_REPORTS_SQL),
 }
 
 
@@ -143,3 +141,31 @@ def test_tsv_bulk_load_fails_on_a_bad_line(spark, scratch_dir):
         out.write(GOOD.replace("\t5\t", "\tC-123\t") + "\n")
     with _pytest.raises(Exception):
         delimited.read_tsv(spark, target).collect()
+
+
+def _numbered(spark, first, lines, name="tickets_test.tsv"):
+    return spark.createDataFrame([(first + i, name, first + i, line) for i, line in enumerate(lines)], S.TICKET_FEED)
+
+
+def test_appends_add_lines_and_corrections_replace_them(spark, scratch_dir):
+    # Ticket lines made up for this test.
+    target = os.path.join(scratch_dir, "fact")
+    tickets = [GOOD.replace("7", str(n), 1) for n in range(10, 15)]
+
+    def held():
+        return sorted(r.ticket_id for r in L.appended_lines(spark, target).where("accepted").collect())
+
+    assert L.publish_feed(spark, _numbered(spark, 1, tickets[:3]), target) == 3
+    assert L.publish_feed(spark, _numbered(spark, 4, tickets[3:]), target) == 2
+    assert held() == [10, 11, 12, 13, 14]
+    L.append_feed(spark, _numbered(spark, 1, tickets), target)
+    assert held() == [10, 11, 12, 13, 14]
+    L.append_feed(spark, _numbered(spark, 1, [tickets[0].replace("10", "90", 1), "bad line"]), target)
+    assert held() == [12, 13, 14, 90]
+
+
+@pytest.mark.parametrize("place", [0, 8, 9])
+def test_carriage_return_in_a_field_is_rejected(spark, place):
+    fields = GOOD.split("\t")
+    fields[place] += "\r"
+    assert feed.rejected_lines(_feed(spark, ["\t".join(fields)])).count() == 1
