@@ -17,6 +17,13 @@ where each partition is signed whole.
 Equal sets are joined first, by one fingerprint, and only one of each class
 goes on. Sets that share a signature are compared by their features, so the
 result has no false and no missing link.
+
+Edited copies of one text share signatures even where they are no longer
+similar, so their pairs would grow with the square of their number. Each set is
+therefore compared with one leader first, which puts most similar sets in one
+group. Of the pairs left, those go that can be ruled out without comparing them:
+what one set has, and no other set, counts as a difference to every partner, and
+so does what only one of the two changed against their common leader.
 """
 
 from __future__ import annotations
@@ -165,7 +172,7 @@ def _shared(group: pa.Table) -> pa.Table:
     _, one, times = np.unique(names[shared], return_index=True, return_counts=True)
     shared = shared[one]
     rows = symbols.ragged(first[shared], sizes[shared])
-    return pa.table({"signature": np.repeat(names[shared].view(np.int64), sizes[shared]), "doc_id": docs[rows], "needed": needed[rows], "times": np.repeat(times, sizes[shared])})
+    return pa.table({"signature": np.repeat(names[shared].view(np.int64), sizes[shared]), "doc_id": docs[rows], "needed": needed[rows], "times": np.repeat(times, sizes[shared]), "size": np.repeat(sizes[shared], sizes[shared])})
 
 
 def _features(width: int):
@@ -179,17 +186,39 @@ def _features(width: int):
     return collect
 
 
-def _similar(similarity: float):
+def _packed_features(buckets: int):
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packer = Packer(buckets)
+        for batch in batches:
+            for doc_id, features in zip(batch["doc_id"].to_pylist(), batch["features"]):
+                values = np.frombuffer(features.as_buffer(), np.uint64)
+                yield from packer.add(values, pa.record_batch({"feature": values, "doc_id": np.full(len(values), doc_id)}))
+        yield from packer.flush()
+
+    return pack
+
+
+def _alone(group: pa.Table) -> pa.Table:
+    """How many features of this bucket each set has that no other set has."""
+    records = unpacked(group)
+    _, first, times = np.unique(records["feature"].to_numpy(), return_index=True, return_counts=True)
+    docs, alone = np.unique(records["doc_id"].to_numpy()[first[times == 1]], return_counts=True)
+    return pa.table({"doc_id": docs, "alone": alone})
+
+
+def _compared(similarity: float):
     hundredths = round(100 * similarity)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
+            apart, linked = [], []
             for one, two in zip(batch["one"], batch["two"]):
                 first, second = np.frombuffer(one.as_buffer(), np.uint64), np.frombuffer(two.as_buffer(), np.uint64)
-                common = len(first) + len(second) - len(np.union1d(first, second))
-                keep.append(100 * common >= hundredths * (len(first) + len(second) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+                union = len(np.union1d(first, second))
+                common = len(first) + len(second) - union
+                apart.append(union - common)
+                linked.append(100 * common >= hundredths * union)
+            yield pa.record_batch({"a": batch["a"], "b": batch["b"], "apart": pa.array(apart, pa.int64()), "linked": pa.array(linked, pa.bool_())})
 
     return compare
 
@@ -218,35 +247,56 @@ def similar_sets(docs: DataFrame, width: int = SHINGLE, similarity: float = SIMI
     # One document of each class is signed. Spark broadcasts the list of copies only while it is small.
     distinct = texts.where("doc_id is not null and text is not null").join(copies.select("doc_id"), "doc_id", "left_anti")
     buckets = buckets_for(texts, BUCKET_BYTES)
-    shared = distinct.mapInArrow(_packed_signatures(width, similarity, buckets), PACKED).groupBy("bucket").applyInArrow(_shared, "signature long, doc_id long, needed int, times long")
+    shared = distinct.mapInArrow(_packed_signatures(width, similarity, buckets), PACKED).groupBy("bucket").applyInArrow(_shared, "signature long, doc_id long, needed int, times long, size long")
     shared = kept(shared, "shared")
     # A common passage lets documents share a few signatures; one with a partner shares far more.
-    enough = shared.groupBy("doc_id").agg((F.sum("times") >= F.max("needed")).alias("enough")).where("enough").select("doc_id")
+    enough = shared.groupBy("doc_id").agg((F.sum("times") >= F.max("needed")).alias("enough"), F.sum(F.col("times") * F.col("size")).alias("weight")).where("enough").select("doc_id", "weight")
     grouped = shared.join(enough, "doc_id").groupBy("signature", "doc_id")
-    members = kept(grouped.agg(F.max("needed").alias("needed"), F.sum("times").alias("times")), "members")
+    members = kept(grouped.agg(F.max("needed").alias("needed"), F.sum("times").alias("times"), F.max("weight").alias("weight")), "members")
     candidates = kept(members.select("doc_id").distinct(), "candidates")
     features = kept(distinct.join(candidates, "doc_id", "left_semi").mapInArrow(_features(width), "doc_id long, features binary"), "features")
 
-    def links(pairs: DataFrame) -> DataFrame:
+    def compared(pairs: DataFrame) -> DataFrame:
         one = features.select(F.col("doc_id").alias("a"), F.col("features").alias("one"))
         two = features.select(F.col("doc_id").alias("b"), F.col("features").alias("two"))
-        near = F.least(F.length("one"), F.length("two")) >= similarity * F.greatest(F.length("one"), F.length("two")) - 1e-6
-        return pairs.join(one, "a").join(two, "b").where(near).select("a", "b", "one", "two").mapInArrow(_similar(similarity), "a long, b long")
+        return pairs.join(one, "a").join(two, "b").select("a", "b", "one", "two").mapInArrow(_compared(similarity), "a long, b long, apart long, linked boolean")
 
-    # First compare each set with one that leads a group, the one it shares most signatures with; this settles most near copies.
-    leaders = members.groupBy("signature").agg(F.min("doc_id").alias("a"))
+    # Compare each set with one leader: the most connected set of a signature group, from the group pair that shares most signatures.
+    leaders = members.groupBy("signature").agg(F.max(F.struct("weight", "doc_id")).alias("top")).select("signature", F.col("top.doc_id").alias("a"))
     pairs = members.join(leaders, "signature").where("doc_id <> a").groupBy("a", F.col("doc_id").alias("b")).agg(F.sum("times").alias("times"))
-    first = kept(links(pairs.groupBy("b").agg(F.max(F.struct("times", "a")).alias("best")).select("best.a", "b")), "links")
-    # Then compare what is not yet in one group and shares as many signatures as similar sets must.
-    roots = kept(components(first), "roots")
-    rooted = members.join(roots, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+    first = kept(compared(pairs.groupBy("b").agg(F.max(F.struct("times", "a")).alias("best")).select("best.a", "b")), "first")
+    settled = first.where("linked").select("a", "b")
+    placed = candidates.join(first.withColumnsRenamed({"b": "doc_id", "a": "leader"}), "doc_id", "left").join(components(settled), "doc_id", "left")
+    own = F.col("doc_id")
+    placed = kept(placed.select("doc_id", F.coalesce("leader", own).alias("leader"), F.coalesce("apart", F.lit(0)).alias("apart"), F.coalesce("linked", F.lit(True)).alias("linked"), F.coalesce("root", own).alias("root")), "placed")
+
+    # What shares signatures and is not yet in one group stays open.
+    rooted = members.join(placed.select("doc_id", "root"), "doc_id")
     mixed = rooted.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("signature")
-    still = kept(rooted.join(mixed, "signature"), "open")
-    one = still.select("signature", "times", F.col("doc_id").alias("a"), F.col("root").alias("root_a"), F.col("needed").alias("needed_a"))
-    two = still.select("signature", F.col("doc_id").alias("b"), F.col("root").alias("root_b"), F.col("needed").alias("needed_b"))
-    met = one.join(two, "signature").where("a < b and root_a <> root_b").groupBy("a", "b")
-    rest = met.agg(F.sum("times").alias("times"), F.max(F.greatest("needed_a", "needed_b")).alias("needed")).where("times >= needed").select("a", "b")
-    found = links(rest).union(first).union(copies.select(F.col("root").alias("a"), F.col("doc_id").alias("b")))
+    still = kept(members.join(mixed, "signature").select("signature", "doc_id", "times", "needed"), "open")
+    met = placed.join(still.select("doc_id").distinct(), "doc_id")
+    counted = features.join(met.select("doc_id").union(met.select("leader")).distinct(), "doc_id", "left_semi")
+    packed = counted.mapInArrow(_packed_features(buckets_for(features, BUCKET_BYTES)), PACKED)
+    alone = packed.groupBy("bucket").applyInArrow(_alone, "doc_id long, alone long").groupBy("doc_id").agg(F.sum("alone").alias("alone"))
+    sizes = counted.select("doc_id", (F.length("features") / 8).cast("long").alias("size"))
+    known = met.join(sizes, "doc_id").join(alone, "doc_id", "left").withColumn("alone", F.coalesce("alone", F.lit(0)))
+    known = kept(known.where(F.col("alone") <= (1 - similarity) * F.col("size") + 1e-6), "known")
+
+    def side(frame: DataFrame, name: str) -> DataFrame:
+        return frame.withColumnsRenamed({column: f"{column}_{name}" for column in frame.columns if column not in ("signature", "times")})
+
+    most = (F.col("size_a") + F.col("size_b")) * (1 - similarity) / (1 + similarity) + 1e-6
+    possible = (F.col("root_a") != F.col("root_b")) & (F.abs(F.col("size_a") - F.col("size_b")) <= most) & (F.col("alone_a") + F.col("alone_b") <= most)
+    # Both differ from the leader; only differences that neither has alone can be common to both.
+    common = F.least(*(F.greatest(F.col(f"apart_{x}") - F.col(f"alone_{x}"), F.lit(0)) for x in "ab"))
+    apart = F.col("apart_a") + F.col("apart_b") - 2 * common
+    once = F.col("linked_b") | (F.col("doc_id_a") < F.col("doc_id_b"))
+    led = side(known.where("not linked"), "a").join(side(known, "b"), (F.col("leader_a") == F.col("leader_b")) & once & possible & (apart <= most))
+    signed = still.join(known, "doc_id")
+    meeting = side(signed, "a").join(side(signed.drop("times"), "b"), "signature").where((F.col("doc_id_a") < F.col("doc_id_b")) & (F.col("leader_a") != F.col("leader_b")) & possible)
+    enough = meeting.groupBy("doc_id_a", "doc_id_b").agg(F.sum("times").alias("times"), F.max(F.greatest("needed_a", "needed_b")).alias("needed")).where("times >= needed")
+    rest = led.select("doc_id_a", "doc_id_b").union(enough.select("doc_id_a", "doc_id_b")).toDF("a", "b")
+    found = compared(rest).where("linked").select("a", "b").union(settled).union(copies.select(F.col("root").alias("a"), F.col("doc_id").alias("b")))
     return sets.select("doc_id", "n_shingles").join(components(found), "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"))
 
 
