@@ -9,8 +9,6 @@ sort-merge join, with skewed partitions split.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,8 +24,3 @@ def bounded_broadcast(df: DataFrame, known_rows: int, max_rows: int = BROADCAST_
     if known_rows <= max_rows:
         return F.broadcast(df)
     return df
-
-
-def dimension_join(fact: DataFrame, dim: DataFrame, key: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Many-to-one equi-join of a fact to one dimension on shared key column(s)."""
-    return fact.join(dim, on=key if isinstance(key, str) else list(key), how=how)

@@ -17,7 +17,7 @@ from boxoffice.functions.columns import mean_as_double, money
 from boxoffice.functions.text import cast_contains
 from boxoffice.operators.ranking import rank_in_group, top_n_per_group
 from boxoffice.operators.windows import moving_average
-from boxoffice.plans.common import dimension, roll_up, sales_and_tickets, totals_by
+from boxoffice.plans.common import dimension, each_ticket_once, roll_up, sales_and_tickets, totals_by
 from boxoffice.plans.reports import CALENDAR_CTE_SQL, weekly_sales
 from boxoffice.warehouse import Warehouse
 
@@ -271,19 +271,20 @@ def promotion_uplift(spark: SparkSession, source) -> DataFrame:
     A transaction's value is the sum of its non-NULL prices.  Rows are first
     totalled per (transaction, year, channel, promoted), one partial row per
     purchase, before the channel join.  ``promoted`` is true when the
-    promotion key is not 1, the no-promotion member.
+    promotion key is not 1, the no-promotion member.  A line that was sent
+    twice counts once.
     """
     wh = Warehouse.open(spark, source)
+    sales = each_ticket_once(wh.sales(), "transaction_id", "date_key", "year_num", "channel_key", "promotion_key", "ticket_price")
     per_tx = (
-        wh.sales()
-        .withColumn("promoted", F.col("promotion_key") != 1)
+        sales.withColumn("promoted", F.col("promotion_key") != 1)
         .groupBy("transaction_id", "year_num", "channel_key", "promoted")
         .agg(F.sum("ticket_price").alias("value"), F.count(F.lit(1)).alias("tickets"))
     )
     joined = per_tx.join(wh.table("dim_channel").select("channel_key", "channel_type"), "channel_key")
     return joined.groupBy("year_num", "channel_type", "promoted").agg(
         F.count(F.lit(1)).alias("transactions"),
-        mean_as_double(F.avg("value")).alias("avg_transaction_value"),
+        F.try_divide(F.sum("value").cast("double"), F.count("value")).alias("avg_transaction_value"),
         mean_as_double(F.avg("tickets")).alias("avg_tickets_per_transaction"),
     )
 
@@ -293,10 +294,10 @@ def showing_sell_through(spark: SparkSession, source) -> DataFrame:
 
     Occupancy is tickets over hall size per screening (screenings without a
     positive hall size are left out of the mean); the weekday is the
-    screening date's, Monday = 0.
+    screening date's, Monday = 0.  A line that was sent twice counts once.
     """
     wh = Warehouse.open(spark, source)
-    per_showing = wh.fact.groupBy("showing_key").agg(F.count(F.lit(1)).alias("tickets"))
+    per_showing = each_ticket_once(wh.fact, "showing_key").groupBy("showing_key").agg(F.count(F.lit(1)).alias("tickets"))
     showings = wh.table("dim_showing").select(
         "showing_key", "showing_time_slot", F.weekday("showing_date").alias("weekday"), "hall_size_category", "hall_size"
     )
@@ -502,7 +503,9 @@ WITH {CALENDAR_CTE_SQL},
 per_tx AS (
   SELECT f.transaction_id, c.year_num, f.channel_key, f.promotion_key <> 1 AS promoted,
          SUM(f.ticket_price) AS value, COUNT(*) AS tickets
-  FROM fact_ticket_sales f JOIN calendar c ON c.date_key = f.date_key
+  FROM (SELECT DISTINCT ticket_id, transaction_id, date_key, channel_key, promotion_key, ticket_price
+        FROM fact_ticket_sales) f
+  JOIN calendar c ON c.date_key = f.date_key
   GROUP BY 1, 2, 3, 4
 )
 SELECT p.year_num, ch.channel_type, p.promoted, COUNT(*) AS transactions,
@@ -513,7 +516,8 @@ GROUP BY 1, 2, 3
 
 SHOWING_SELL_THROUGH_SQL = """
 WITH per AS (
-  SELECT showing_key, COUNT(*) AS tickets FROM fact_ticket_sales GROUP BY showing_key
+  SELECT showing_key, COUNT(*) AS tickets
+  FROM (SELECT DISTINCT ticket_id, showing_key FROM fact_ticket_sales) GROUP BY showing_key
 )
 SELECT s.showing_time_slot, CAST(isodow(s.showing_date) - 1 AS INTEGER) AS weekday, s.hall_size_category,
        COUNT(*) AS screenings, SUM(p.tickets) AS tickets,

@@ -30,6 +30,11 @@ def sales_and_tickets(df: DataFrame, keys: Sequence[str], price: str = PRICE) ->
     return df.groupBy(*keys).agg(F.sum(price).alias("sales"), F.count(F.lit(1)).alias("tickets"))
 
 
+def each_ticket_once(rows: DataFrame, *cols: str) -> DataFrame:
+    """``ticket_id`` and the given columns of fact ``rows``, with lines that were sent twice counted once."""
+    return rows.select("ticket_id", *cols).distinct()
+
+
 def roll_up(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Combine partial ``sales``/``tickets`` rows into totals per ``keys``."""
     return df.groupBy(*keys).agg(F.sum("sales").alias("sales"), F.sum("tickets").alias("tickets"))

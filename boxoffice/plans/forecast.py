@@ -3,19 +3,20 @@
 Extends the moving-average reports forward.  For each city the forecast is
 a level plus a long-run trend:
 
-- level: the mean weekly sales of the city's weeks within the last
-  ``level_weeks`` weeks of the whole history;
-- trend: the least-squares slope of weekly sales on the calendar week over
-  the last ``trend_weeks`` weeks (weeks sit on a calendar axis, so missing
-  weeks leave gaps rather than shifting the line);
+- level: the mean weekly sales of the last ``level_weeks`` weeks;
+- trend: the least-squares slope of weekly sales over the last
+  ``trend_weeks`` weeks;
 - forecast for a coming week: level + slope x (weeks from the level window's
-  centre), floored at zero; a city with a single recent week is forecast flat.
+  centre), floored at zero.
 
-Held-out over yearly cut-offs of the given tables, this beat both a fitted
-straight line and the naive "same as last week" forecast.  Everything is
-built-in aggregation (``avg``, ``regr_slope``) per city over already
-aggregated weekly rows, so a city's work is bounded by its number of weeks
-however many tickets it sells.
+A city's history runs from its first week with sales to the newest week that
+has ended; a week without sales counts as zero.  The week that is still
+running when the data ends is left out, and a line that was sent twice counts
+once.
+
+Everything is built-in aggregation (``avg``, ``regr_slope``) per city over
+already aggregated weekly rows, so a city's work is bounded by its number of
+weeks however many tickets it sells.
 """
 
 from __future__ import annotations
@@ -24,54 +25,51 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxoffice.functions.columns import mean_as_double
+from boxoffice.plans.common import each_ticket_once
 from boxoffice.plans.reports import weekly_sales
 from boxoffice.warehouse import Warehouse
 
-# Monday used as week 0 of the calendar axis.
-AXIS_ORIGIN = "1970-01-05"
-
 
-def _week_index(col: str):
-    return (F.datediff(F.col(col), F.lit(AXIS_ORIGIN).cast("date")) / 7).cast("double")
+def complete_weeks(wh: Warehouse) -> DataFrame:
+    """``cinema_city``, ``age`` (0 for the newest week that has ended), ``newest`` and ``week_sales``, without gaps."""
+    weekly = weekly_sales(wh, keys=["cinema_city"]).select("cinema_city", "week_start", "week_sales")
+    # The Monday after the newest week that has ended, less seven days.
+    newest = F.date_sub(F.date_trunc("week", F.date_add(F.max("sale_date"), 1)).cast("date"), 7)
+    # One row, so broadcasting it is bounded whatever the data size.
+    last = F.broadcast(wh.sales().agg(newest.alias("newest")))
+    aged = weekly.join(last, F.col("week_start") <= F.col("newest")).withColumn("age", F.floor(F.datediff("newest", "week_start") / 7).cast("int"))
+    sold = F.map_from_entries(F.collect_list(F.struct("age", F.coalesce(F.col("week_sales").cast("double"), F.lit(0.0)))))
+    cities = aged.groupBy("cinema_city").agg(sold.alias("sold"), F.max("age").alias("oldest"), F.first("newest").alias("newest"))
+    weeks = cities.select("cinema_city", "newest", "sold", F.explode(F.sequence(F.lit(0), "oldest")).alias("age"))
+    return weeks.select("cinema_city", "newest", "age", F.coalesce(F.try_element_at("sold", F.col("age")), F.lit(0.0)).alias("week_sales"))
 
 
-def fit_trends(weekly: DataFrame, level_weeks: int, trend_weeks: int) -> DataFrame:
-    """Per city: level (recent mean), its centre on the week axis, and the long-run slope."""
-    newest = weekly.agg(F.max("week_start").alias("newest")).withColumn("__one", F.lit(1))
-    points = (
-        weekly.withColumn("__one", F.lit(1))
-        .join(F.broadcast(newest), "__one")
-        .withColumn("age_days", F.datediff("newest", "week_start"))
-        .where(F.col("age_days") < 7 * max(level_weeks, trend_weeks))
-        .withColumn("x", _week_index("week_start"))
-        .withColumn("y", F.col("week_sales").cast("double"))
-    )
-    in_level = F.col("age_days") < 7 * level_weeks
-    in_trend = F.col("age_days") < 7 * trend_weeks
-    return points.groupBy("cinema_city").agg(
-        F.avg(F.when(in_level, F.col("y"))).alias("level"),
-        F.avg(F.when(in_level & F.col("y").isNotNull(), F.col("x"))).alias("level_x"),
-        F.regr_slope(F.when(in_trend, F.col("y")), F.when(in_trend, F.col("x"))).alias("slope"),
-        F.count(F.when(in_level, F.col("y"))).alias("level_weeks"),
+def fit_trends(weeks: DataFrame, level_weeks: int, trend_weeks: int) -> DataFrame:
+    """Per city: level (recent mean), the mean age of its weeks, and the long-run slope per week."""
+    in_level = F.col("age") < level_weeks
+    in_trend = F.col("age") < trend_weeks
+    return weeks.groupBy("cinema_city").agg(
+        F.avg(F.when(in_level, F.col("week_sales"))).alias("level"),
+        F.avg(F.when(in_level, F.col("age"))).alias("level_age"),
+        F.regr_slope(F.when(in_trend, F.col("week_sales")), F.when(in_trend, -F.col("age"))).alias("slope"),
+        F.count(F.when(in_level, F.lit(1))).alias("level_weeks"),
         F.first("newest").alias("newest"),
-    ).where(F.col("level").isNotNull())
+    )
 
 
 def weekly_sales_forecast(
     spark: SparkSession, source, horizon: int = 4, level_weeks: int = 26, trend_weeks: int = 156
 ) -> DataFrame:
-    """Projected sales per cinema city for each of the ``horizon`` weeks after the newest week of data."""
+    """Projected sales per cinema city for each of the ``horizon`` weeks after the newest week that has ended."""
     wh = Warehouse.open(spark, source)
-    weekly = weekly_sales(wh, keys=["cinema_city"]).select("cinema_city", "week_start", "week_sales")
-    fits = fit_trends(weekly, level_weeks, trend_weeks)
-    future = fits.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step")).withColumn(
-        "week_start", F.date_add("newest", F.col("step") * 7)
-    )
-    trend = F.coalesce(F.col("slope"), F.lit(0.0)) * (_week_index("week_start") - F.col("level_x"))
+    once = wh.with_tables(fact_ticket_sales=each_ticket_once(wh.fact, "date_key", "showing_key", "ticket_price"))
+    fits = fit_trends(complete_weeks(once), level_weeks, trend_weeks)
+    future = fits.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"))
+    trend = F.coalesce(F.col("slope"), F.lit(0.0)) * (F.col("step") + F.col("level_age"))
     projected = F.greatest(F.lit(0.0), F.col("level") + trend)
     return future.select(
         "cinema_city",
-        "week_start",
+        F.date_add("newest", F.col("step") * 7).alias("week_start"),
         F.col("step").cast("int"),
         mean_as_double(projected).alias("forecast_sales"),
         F.col("level_weeks").cast("bigint").alias("fitted_weeks"),

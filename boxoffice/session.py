@@ -6,6 +6,7 @@ Settings that matter at scale:
   coalesces small shuffle partitions and splits skewed ones;
 - skew-join handling splits a partition that is several times the median
   (a hot showing or the walk-in customer) across tasks;
+- streaming state is kept in RocksDB on local disk, not in executor memory;
 - timestamps are read and written in UTC;
 - ``shuffle_partitions`` should be sized so that a shuffle partition is
   roughly 128-256 MB at the target data size; adaptive execution only
@@ -37,6 +38,7 @@ def build_session(
         "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
         "spark.sql.parquet.filterPushdown": "true",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
+        "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         "spark.ui.enabled": "false",
     }
     if checkpoint_dir:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -33,31 +34,48 @@ def test_segments_are_nearest_centre_partitions(spark, sf001):
     assert spend == sorted(spend)
 
 
+def _once(spark, source):
+    wh = Warehouse.open(spark, source)
+    return wh.with_tables(fact_ticket_sales=wh.fact.drop("received_at").distinct())
+
+
 def _weekly(spark, source):
-    return [(r.cinema_city, r.week_start, float(r.week_sales)) for r in
-            city_weekly_moving_average(spark, source).collect() if r.week_sales is not None]
+    """Sales of each city in each week that has ended; a week without sales after the first one has zero."""
+    wh = _once(spark, source)
+    newest = wh.sales().selectExpr("max(sale_date)").first()[0]
+    sold = {(r.cinema_city, r.week_start): float(r.week_sales or 0) for r in city_weekly_moving_average(spark, wh).collect()}
+    series = []
+    for city in {c for c, _ in sold}:
+        week = min(w for c, w in sold if c == city)
+        while week + dt.timedelta(days=6) <= newest:
+            series.append((city, week, sold.get((city, week), 0.0)))
+            week += dt.timedelta(days=7)
+    return series
 
 
 def _brute_force(weekly, horizon, level_weeks=26, trend_weeks=156):
-    origin = dt.date(1970, 1, 5)
     newest = max(w for _, w, _ in weekly)
     out = {}
     for city in {c for c, _, _ in weekly}:
-        level = [((w - origin).days / 7, s) for c, w, s in weekly
-                 if c == city and (newest - w).days < 7 * level_weeks]
-        trend = np.array([((w - origin).days / 7, s) for c, w, s in weekly
-                          if c == city and (newest - w).days < 7 * trend_weeks])
-        if not level:
-            continue
-        slope = np.polyfit(trend[:, 0], trend[:, 1], 1)[0] if len(trend) > 1 else 0.0
-        lx = np.mean([x for x, _ in level])
-        ly = np.mean([y for _, y in level])
+        y = np.array([s for c, _, s in sorted(weekly, key=lambda t: t[1]) if c == city])
+        trend, level = y[-trend_weeks:], y[-level_weeks:]
+        slope = np.polyfit(np.arange(len(trend)), trend, 1)[0] if len(trend) > 1 else 0.0
         for step in range(1, horizon + 1):
-            week = newest + dt.timedelta(days=7 * step)
-            out[(city, week)] = max(0.0, ly + slope * ((week - origin).days / 7 - lx))
+            ahead = step + (len(level) - 1) / 2
+            out[(city, newest + dt.timedelta(days=7 * step))] = max(0.0, level.mean() + slope * ahead)
     return out
 
 
+def test_forecast_leaves_out_the_running_week(spark):
+    """Made-up sales: 10, none, 40 and, on the Monday the data ends, 1; one line was sent twice."""
+    sales = [(1, 20180101, 10), (2, 20180115, 40), (2, 20180115, 40), (3, 20180122, 1)]
+    fact = spark.createDataFrame([(i, d, 7, Decimal(p)) for i, d, p in sales], "ticket_id long, date_key int, showing_key long, ticket_price decimal(8,2)")
+    showings = spark.createDataFrame([(7, "Town")], "showing_key long, cinema_city string")
+    rows = forecast.weekly_sales_forecast(spark, {"fact_ticket_sales": fact, "dim_showing": showings}, horizon=1).collect()
+    # Mean 50 / 3, slope 15 a week, two weeks after the middle one.
+    assert [(r.cinema_city, r.week_start, round(r.forecast_sales, 3), r.fitted_weeks) for r in rows] == [("Town", dt.date(2018, 1, 22), 46.667, 3)]
+
+
 def test_forecast_matches_brute_force(spark, sf001):
     got = {(r.cinema_city, r.week_start): r.forecast_sales
            for r in forecast.weekly_sales_forecast(spark, sf001, horizon=4).collect()}
