@@ -2,7 +2,7 @@
 
 A broadcast hint is given only where the small side has a known bound: a
 size fixed by parameters (generator lookups, one row per partition) or a
-row count taken before the join (see ``Warehouse.fits_broadcast``).  Above
+size measured before the join (see ``Warehouse.fits_broadcast``).  Above
 the bound no hint is given; Spark's planner and adaptive execution choose a
 sort-merge join, with skewed partitions split.
 """

@@ -71,11 +71,8 @@ def featured_star_sales(spark: SparkSession, source, performer: str = FEATURED_P
 
 def _ages(wh: Warehouse, keys: list[str]) -> DataFrame:
     """Partial sales of buyers with a birth date, per birth date and sale date (and ``keys``), with ``age``."""
-    buyers = wh.table("dim_customer").where(F.col("dob").isNotNull()).select("customer_key", "dob")
-    if wh.fits_broadcast("dim_customer"):
-        rows = sales_and_tickets(wh.sales().join(F.broadcast(buyers), "customer_key"), ["dob", "sale_date", *keys])
-    else:
-        rows = sales_and_tickets(wh.sales(), ["customer_key", "sale_date", *keys]).join(buyers, "customer_key")
+    buyers = dimension(wh, "dim_customer", "customer_key", "dob").where(F.col("dob").isNotNull())
+    rows = sales_and_tickets(wh.sales().join(buyers, "customer_key"), ["dob", "sale_date", *keys])
     return rows.withColumn("age", age_in_years("dob", "sale_date"))
 
 
@@ -99,17 +96,8 @@ def ticket_buyer_age(spark: SparkSession, source) -> DataFrame:
 def gender_genre_tickets(spark: SparkSession, source) -> DataFrame:
     """Tickets per buyer gender and genre over all rows, ranked within each gender."""
     wh = Warehouse.open(spark, source)
-    genders = wh.table("dim_customer").select("customer_key", "gender")
-    if wh.fits_broadcast("dim_customer"):
-        rows = wh.fact.join(F.broadcast(genders), "customer_key")
-    else:
-        per = sales_and_tickets(wh.fact, ["customer_key", "showing_key"])
-        rows = roll_up(per.join(genders, "customer_key"), ["gender", "showing_key"])
-    if "tickets" in rows.columns:
-        totals = roll_up(rows.join(wh.table("dim_showing").select("showing_key", "genre_name"), "showing_key"),
-                         ["gender", "genre_name"])
-    else:
-        totals = totals_by(wh, rows, "dim_showing", "showing_key", ["genre_name"], ["gender"])
+    rows = wh.fact.join(dimension(wh, "dim_customer", "customer_key", "gender"), "customer_key")
+    totals = totals_by(wh, rows, "dim_showing", "showing_key", ["genre_name"], ["gender"])
     grouped = totals.select("gender", "genre_name", F.col("tickets").cast("bigint").alias("tickets"))
     return rank_in_group(grouped, ["gender"], "tickets", "genre_rank")
 
@@ -235,12 +223,12 @@ def customer_sales_summary(spark: SparkSession, source) -> DataFrame:
 def yearly_channel_mix(spark: SparkSession, source) -> DataFrame:
     """Tickets, sales, distinct transactions and ticket share per sale year and channel type."""
     wh = Warehouse.open(spark, source)
-    per = sales_and_tickets(wh.sales(), ["year_num", "channel_key", "transaction_id"])
-    joined = per.join(wh.table("dim_channel").select("channel_key", "channel_type"), "channel_key")
-    g = joined.groupBy("year_num", "channel_type").agg(
+    rows = wh.sales().join(dimension(wh, "dim_channel", "channel_key", "channel_type"), "channel_key")
+    per = sales_and_tickets(rows, ["year_num", "channel_type", "transaction_id"])
+    g = per.groupBy("year_num", "channel_type").agg(
         F.sum("tickets").cast("bigint").alias("tickets"),
         money(F.sum("sales")).alias("sales"),
-        F.count_distinct("transaction_id").alias("transactions"),
+        F.count("transaction_id").alias("transactions"),
     )
     year_total = F.sum("tickets").over(Window.partitionBy("year_num"))
     return g.withColumn("share", (F.col("tickets") / year_total).cast("double"))

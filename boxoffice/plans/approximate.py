@@ -3,8 +3,9 @@
 Exact distinct counts and quantiles need every value of a group in one
 place.  These jobs instead build small mergeable sketches: each task keeps
 one partial sketch per group and the shuffle carries only those, so a hot
-group costs no more than any other.  Rows reach their group through the
-same size-checked dimension joins as the exact reports.
+group costs no more than any other.  Where showings are too many to
+broadcast, one sketch per showing meets them and is merged into its group's,
+so single transactions and prices are never shuffled.
 
 - Distinct transactions and buyers: HyperLogLog sketches
   (``hll_sketch_agg``) with 2^14 registers, a relative
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxoffice.plans.common import dimension
-from boxoffice.plans.reports import online_transactions
+from boxoffice.plans.reports import online_rows
 from boxoffice.warehouse import Warehouse
 
 # log2 of the number of HyperLogLog registers.
@@ -43,29 +44,30 @@ def approx_buyers_by_year(spark: SparkSession, source) -> DataFrame:
 def approx_city_browser_transactions(spark: SparkSession, source, channel_type: str = "ONLINE") -> DataFrame:
     """Estimated distinct transactions of one channel type per (cinema city, browser).
 
-    Rows reach the city through the same size-checked showing join as the
-    exact report; the HLL sketch is then built per (city, browser) with
-    partial sketches per task, so the shuffle carries one small sketch per
-    group and task.
+    The shuffle carries one small HLL sketch per group and task.
     """
     wh = Warehouse.open(spark, source)
-    return online_transactions(wh, channel_type).groupBy("cinema_city", "browser_name").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("transaction_id", HLL_LG_K)).cast("double").alias("tx_estimate")
+    rows, sketch = online_rows(wh, channel_type), F.hll_sketch_agg("transaction_id", HLL_LG_K)
+    if not wh.fits_broadcast("dim_showing", "showing_key", "cinema_city"):
+        rows, sketch = rows.groupBy("showing_key", "browser_name").agg(sketch.alias("sketch")), F.hll_union_agg("sketch")
+    cities = dimension(wh, "dim_showing", "showing_key", "cinema_city")
+    return rows.join(cities, "showing_key").groupBy("cinema_city", "browser_name").agg(
+        F.hll_sketch_estimate(sketch).cast("double").alias("tx_estimate")
     )
 
 
 def approx_price_quantiles_by_city(spark: SparkSession, source) -> DataFrame:
     """Estimated median and 90th percentile of the ticket price per cinema city (NULL prices dropped).
 
-    Prices reach their city through a size-checked showing join, and one KLL
-    sketch per city is built from partial sketches per task.
+    The shuffle carries one KLL sketch per group and task.
     """
     wh = Warehouse.open(spark, source)
     prices = wh.fact.where(F.col("ticket_price").isNotNull()).select("showing_key", "ticket_price")
+    sketch = F.kll_sketch_agg_double(F.col("ticket_price").cast("double"), KLL_K)
+    if not wh.fits_broadcast("dim_showing", "showing_key", "cinema_city"):
+        prices, sketch = prices.groupBy("showing_key").agg(sketch.alias("sketch")), F.kll_merge_agg_double("sketch", KLL_K)
     cities = dimension(wh, "dim_showing", "showing_key", "cinema_city")
-    sketched = prices.join(cities, "showing_key").groupBy("cinema_city").agg(
-        F.kll_sketch_agg_double(F.col("ticket_price").cast("double"), KLL_K).alias("sketch")
-    )
+    sketched = prices.join(cities, "showing_key").groupBy("cinema_city").agg(sketch.alias("sketch"))
     return sketched.select(
         "cinema_city",
         F.kll_sketch_get_quantile_double("sketch", F.lit(0.5)).alias("p50_price"),

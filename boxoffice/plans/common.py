@@ -1,17 +1,21 @@
 """Aggregation helpers shared by the report and summary jobs.
 
 Joining the fact to a dimension takes one of two plans, chosen by the
-dimension's counted size:
+measured size of the dimension's selected columns:
 
-- a dimension of at most ``DIMENSION_BROADCAST_MAX_ROWS`` rows is broadcast
-  and joined to the fact rows map-side, so the only shuffle carries partial
-  aggregates of the report's own groups;
+- up to ``BROADCAST_MAX_BYTES`` they are broadcast and joined to the fact rows
+  map-side, so the only shuffle carries partial aggregates of the report's own
+  groups;
 - a larger one is met by the fact pre-aggregated on the join key.  The join
   is many-to-one, so summing partial sums after the join gives the same
   totals as joining raw rows, while the shuffle carries one partial row per
-  key and map task instead of every ticket.  A hot key (a popular showing,
-  the walk-in customer) collapses into one partial row per task, which keeps
-  the skew out of the join.
+  key and map task instead of every ticket.  A hot key such as a popular
+  showing collapses into one partial row per task, which keeps the skew out of
+  the join.
+
+Customers are different: grouped by customer, date and showing the fact hardly
+shrinks.  Reports on buyers therefore join the fact rows as they are, in one
+shuffle whose hot keys adaptive execution splits.
 """
 
 from __future__ import annotations
@@ -46,16 +50,16 @@ def totals_by(
     """``sales`` and ``tickets`` of fact ``rows`` per (``keys``, dimension attributes ``dim_cols``).
 
     Rows without a dimension match are dropped.  The plan depends on the
-    dimension's counted size (see the module notes).
+    dimension's measured size (see the module notes).
     """
     attrs = wh.table(dim).select(key, *dim_cols)
-    if wh.fits_broadcast(dim):
+    if wh.fits_broadcast(dim, key, *dim_cols):
         return sales_and_tickets(rows.join(F.broadcast(attrs), key), [*keys, *dim_cols])
     per_key = sales_and_tickets(rows, [key, *keys])
     return roll_up(per_key.join(attrs, key), [*keys, *dim_cols])
 
 
 def dimension(wh, name: str, *cols: str) -> DataFrame:
-    """Selected columns of a dimension, hinted for broadcast when its counted size allows."""
+    """Selected columns of a dimension, hinted for broadcast when their measured size allows."""
     df = wh.table(name).select(*cols)
-    return F.broadcast(df) if wh.fits_broadcast(name) else df
+    return F.broadcast(df) if wh.fits_broadcast(name, *cols) else df

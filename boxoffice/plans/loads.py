@@ -160,7 +160,7 @@ def csv_report_export(spark: SparkSession, source, target: str | None = None) ->
     report = reports.cinema_sales_rank(spark, source)
     target = target or new_folder(spark, "q11-csv")
     delimited.write_csv_report(report, target)
-    return delimited.read_csv_report(spark, target, report_schema(report))
+    return delimited.read_csv_report(spark, target, report_schema(report)).orderBy(*reports.cinema_rank_order())
 
 
 def run_reports(spark: SparkSession, source, outdir: str | None = None, names: Sequence[str] | None = None) -> DataFrame:

@@ -21,8 +21,8 @@ from pyspark.errors import AnalysisException
 from boxoffice import schema as S
 from boxoffice.functions import calendar as cal
 
-# Largest dimension, in rows, that jobs broadcast after counting it.
-DIMENSION_BROADCAST_MAX_ROWS = 1_000_000
+# Largest measured size, in bytes, of the dimension columns that a job broadcasts.
+BROADCAST_MAX_BYTES = 128 << 20
 
 
 class Warehouse:
@@ -36,16 +36,16 @@ class Warehouse:
         namespace: str | None = None,
         start: str = S.DEFAULT_START,
         end: str = S.DEFAULT_END,
-        broadcast_max_rows: int = DIMENSION_BROADCAST_MAX_ROWS,
+        broadcast_max_bytes: int = BROADCAST_MAX_BYTES,
     ):
         self.spark = spark
-        self.broadcast_max_rows = broadcast_max_rows
+        self.broadcast_max_bytes = broadcast_max_bytes
         self._tables: dict[str, DataFrame] = dict(tables or {})
         self.folder = folder.rstrip("/") if folder else None
         self.namespace = namespace
         self.start = start
         self.end = end
-        self._rows: dict[str, int] = {}
+        self._sizes: dict[tuple[str, ...], int] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, source: Warehouse | str | Mapping[str, DataFrame], **kw) -> Warehouse:
@@ -62,8 +62,8 @@ class Warehouse:
         """A copy with some tables replaced."""
         merged = dict(self._tables)
         merged.update(tables)
-        copy = Warehouse(self.spark, merged, self.folder, self.namespace, self.start, self.end, self.broadcast_max_rows)
-        copy._rows = {k: v for k, v in self._rows.items() if k not in tables}
+        copy = Warehouse(self.spark, merged, self.folder, self.namespace, self.start, self.end, self.broadcast_max_bytes)
+        copy._sizes = {k: v for k, v in self._sizes.items() if k[0] not in tables}
         return copy
 
     def path(self, name: str) -> str:
@@ -95,15 +95,22 @@ class Warehouse:
             return dimensions.dim_date(self.spark, self.start, self.end)
         return dimensions.dim_time(self.spark)
 
-    def rows(self, name: str) -> int:
-        """The table's row count, counted once per warehouse object."""
-        if name not in self._rows:
-            self._rows[name] = self.table(name).count()
-        return self._rows[name]
+    def broadcast_bytes(self, name: str, *cols: str) -> int:
+        """The size of the table's columns as broadcast rows: 8 bytes a value and 16 a row, and the bytes of texts.
 
-    def fits_broadcast(self, name: str) -> bool:
-        """True when a dimension has been counted at or below ``broadcast_max_rows`` and may be broadcast."""
-        return self.rows(name) <= self.broadcast_max_rows
+        Measured once per warehouse object.
+        """
+        key = (name, *cols)
+        if key not in self._sizes:
+            table = self.table(name).select(*cols)
+            texts = [F.coalesce(F.octet_length(c), F.lit(0)) for c, kind in table.dtypes if kind == "string"]
+            row = sum(texts, F.lit(16 + 8 * len(cols)).cast("long"))
+            self._sizes[key] = table.agg(F.coalesce(F.sum(row), F.lit(0))).first()[0]
+        return self._sizes[key]
+
+    def fits_broadcast(self, name: str, *cols: str) -> bool:
+        """Whether these columns of a dimension were measured at or below ``broadcast_max_bytes`` and may be broadcast."""
+        return self.broadcast_bytes(name, *cols) <= self.broadcast_max_bytes
 
     @property
     def fact(self) -> DataFrame:

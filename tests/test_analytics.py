@@ -47,7 +47,7 @@ def test_summary_matches_sql(spark, request, name, folder):
 @pytest.mark.parametrize("name", list(CASES))
 def test_summary_matches_sql_when_dimensions_are_too_large_to_broadcast(spark, sf001, name):
     job, sql = CASES[name]
-    wh = Warehouse.open(spark, sf001, broadcast_max_rows=0)
+    wh = Warehouse.open(spark, sf001, broadcast_max_bytes=0)
     assert_same_rows(rows_of_spark(job(spark, wh)), rows_of_sql(duck(sf001), sql))
 
 

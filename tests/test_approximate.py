@@ -75,7 +75,7 @@ def test_top_movies_threshold(spark, request, folder):
 def test_estimates_hold_when_showings_are_too_many_to_broadcast(spark, sf001):
     from boxoffice.warehouse import Warehouse
 
-    wh = Warehouse.open(spark, sf001, broadcast_max_rows=0)
+    wh = Warehouse.open(spark, sf001, broadcast_max_bytes=0)
     got = _by_key([tuple(r) for r in AP.approx_city_browser_transactions(spark, wh).collect()], 2)
     want = _by_key(duck(sf001).execute(EXACT_ONLINE_TRANSACTIONS).fetchall(), 2)
     assert got.keys() == want.keys()

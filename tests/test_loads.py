@@ -169,3 +169,11 @@ def test_carriage_return_in_a_field_is_rejected(spark, place):
     fields = GOOD.split("\t")
     fields[place] += "\r"
     assert feed.rejected_lines(_feed(spark, ["\t".join(fields)])).count() == 1
+
+
+def test_exported_report_keeps_its_order_over_several_files(spark, sf0001, scratch_dir):
+    from boxoffice.plans import reports
+
+    target = os.path.join(scratch_dir, "csv")
+    back = L.csv_report_export(spark, sf0001, target).collect()
+    assert back == reports.cinema_sales_rank(spark, sf0001).collect()

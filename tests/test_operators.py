@@ -151,7 +151,7 @@ def test_hot_showing_and_customer_give_the_same_totals_on_both_plans(spark):
     for f in facts:
         expected[(f"City {f[7] % 4}", f"Cinema {f[7] % 7}")] += 1
     for limit in (10**6, 0):
-        wh = Warehouse(spark, base, broadcast_max_rows=limit)
+        wh = Warehouse(spark, base, broadcast_max_bytes=limit)
         got = {(r.cinema_city, r.cinema_name): r.tickets_sold for r in reports.top_cinemas_by_city(spark, wh, n=100).collect()}
         assert got == dict(expected)
         young = {r.movie_title: r.tickets_sold for r in reports.director_movie_rank(spark, wh).collect()}

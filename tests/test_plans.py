@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import re
 
-from boxoffice.plans import integrity, reports
+import pytest
+
+from boxoffice.plans import approximate, integrity, reports
 from boxoffice.warehouse import Warehouse
 
 
@@ -19,7 +21,7 @@ def test_small_dimension_is_broadcast_and_year_filter_is_pushed(spark, sf001):
 
 
 def test_large_dimension_meets_a_pre_aggregated_fact(spark, sf001):
-    plan = _plan(reports.cinema_sales_rank(spark, Warehouse.open(spark, sf001, broadcast_max_rows=0)))
+    plan = _plan(reports.cinema_sales_rank(spark, Warehouse.open(spark, sf001, broadcast_max_bytes=0)))
     # The fact is aggregated per showing before the showing join.
     assert re.search(r"hashpartitioning\(showing_key#\d+L?, \d+\)", plan)
     below_join = plan[plan.index("Join"):]
@@ -36,3 +38,17 @@ def test_foreign_keys_are_checked_after_reducing_to_distinct_keys(spark, sf001):
     plan = _plan(integrity.check_foreign_keys(spark, sf001))
     join = plan.index("LeftOuter")
     assert "HashAggregate" in plan[join:]
+
+
+@pytest.mark.parametrize("report", [reports.director_movie_rank, reports.top_movies_by_gender])
+def test_fact_rows_are_shuffled_once_to_meet_many_customers(spark, sf001, report):
+    plan = _plan(report(spark, Warehouse.open(spark, sf001, broadcast_max_bytes=0)))
+    # Below the customer join the fact is neither grouped nor shuffled for another key.
+    below_join = plan[plan.index("[customer_key"):]
+    assert "HashAggregate" not in below_join
+
+
+def test_sketches_are_built_before_the_shuffle_to_many_showings(spark, sf001):
+    wh = Warehouse.open(spark, sf001, broadcast_max_bytes=0)
+    for plan in (_plan(approximate.approx_city_browser_transactions(spark, wh)), _plan(approximate.approx_price_quantiles_by_city(spark, wh))):
+        assert re.search(r"(partial_)?(hll|kll)_sketch_agg", plan[plan.index("[showing_key"):])
