@@ -78,13 +78,20 @@ def _occurrences(automaton: ahocorasick.Automaton, words: tuple[int, ...]) -> li
 def _located(width: int, buckets: int):
     def locate(group: pa.Table) -> pa.Table:
         records = unpacked(group)
-        data, offsets = symbols.joined(records["passage"].combine_chunks().cast(pa.large_binary()))
+        # Copies of a segment are kept and searched once; all their windows recur.
+        held = records["passage"].combine_chunks().dictionary_encode()
+        copy_of = held.indices.to_numpy()
+        copies = np.bincount(copy_of, minlength=len(held.dictionary))
+        places, docs = records["at"].to_numpy(), records["doc_id"].to_numpy()
+        data, offsets = symbols.joined(held.dictionary.cast(pa.large_binary()))
+        del records, held
         starts, ends, first_words = symbols.word_bounds(data, offsets)
         codes = symbols.word_hashes(data, starts, ends)
         found = _recurring(codes, first_words, width)
-        owners = np.searchsorted(first_words, np.flatnonzero(found), "right") - 1
-        spans = np.zeros((0, 3), np.int64)
-        if len(owners):
+        windows = np.flatnonzero(symbols.inside(first_words, width, len(codes)))
+        found[windows[copies[np.searchsorted(first_words, windows, "right") - 1] > 1]] = True
+        located: list[list[tuple[int, int]]] = [[] for _ in copies]
+        if found.any():
             # Neighbouring recurring windows form one passage; no window starts in a segment's last words, so runs end there.
             edges = np.diff(found.astype(np.int8), prepend=0)
             opens, closes = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1) + width - 1
@@ -94,16 +101,13 @@ def _located(width: int, buckets: int):
             for start, stop in zip(opens[kept].tolist(), closes[kept].tolist()):
                 automaton.add_word(tuple(numbers[start:stop].tolist()))
             automaton.make_automaton()
-            # Copies of a segment hold the same passages, so each distinct one streams through once.
-            rows = np.unique(owners)
-            _, first, copy_of = np.unique(symbols.span_hashes(codes, first_words[rows], first_words[rows + 1]), return_index=True, return_inverse=True)
-            located = [_occurrences(automaton, tuple(numbers[first_words[row] : first_words[row + 1]].tolist())) for row in rows[first].tolist()]
-            counts = np.array([len(x) for x in located])
-            places = symbols.ragged((np.cumsum(counts) - counts)[copy_of], counts[copy_of])
-            flat = np.array([x for spans in located for x in spans], np.int64).reshape(-1, 2)[places]
-            spans = np.column_stack([np.repeat(rows, counts[copy_of]), flat])
-        at = records["at"].to_numpy()[spans[:, 0]]
-        return packed_ranges(records["doc_id"].to_numpy()[spans[:, 0]], at + spans[:, 1], at + spans[:, 2], buckets)
+            for row in np.unique(np.searchsorted(first_words, np.flatnonzero(found), "right") - 1).tolist():
+                located[row] = _occurrences(automaton, tuple(numbers[first_words[row] : first_words[row + 1]].tolist()))
+        counts = np.array([len(x) for x in located], np.int64)
+        spans = np.array([x for ranges in located for x in ranges], np.int64).reshape(-1, 2)
+        spans = spans[symbols.ragged((np.cumsum(counts) - counts)[copy_of], counts[copy_of])]
+        rows = np.repeat(np.arange(len(copy_of)), counts[copy_of])
+        return packed_ranges(docs[rows], places[rows] + spans[:, 0], places[rows] + spans[:, 1], buckets)
 
     return locate
 
