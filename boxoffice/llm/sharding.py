@@ -1,21 +1,27 @@
 """Shards of equal document counts that keep linked documents together, by balanced label propagation.
 
-Documents with equal texts are linked. Each round joins every linked document
-with the shard counts of its group and moves it towards the shard that holds
-most of the group, as long as that shard's quota has room. What has no links
-then fills the shards up, so that their counts differ by one at most. A group
-larger than a shard fills several.
+Documents with equal texts are linked and share one label, the shard that the
+text's hash picks. A group that its shard has no room for passes its label on
+to the next best shard: the fullest one that still takes the whole group. The
+largest groups choose first, so only a group that no shard can hold is split;
+it fills as few shards as it can. What has no links then fills the shards up,
+so that their counts differ by one at most.
+
+Groups of one size and label are alike, so the labels are settled on the
+number of groups of each size, whatever the size of the corpus. Every group
+then reads its shard off the outcome by its number.
 """
 
 from __future__ import annotations
 
+import heapq
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from boxoffice.workspace import ensure_checkpoint_dir, new_folder
+from boxoffice.workspace import new_folder
 
 SHARDS = 16
-ROUNDS = 3
 PARTS = 1024
 
 
@@ -32,24 +38,56 @@ def _quotas(total: int, shards: int) -> list[int]:
     return [total // shards + (shard < total % shards) for shard in range(shards)]
 
 
-def propagate(linked: DataFrame, quotas: list[int], rounds: int = ROUNDS) -> DataFrame:
-    """Move linked documents (``doc_id``, ``link``, ``shard``) towards the shards of their groups, within the quotas."""
-    room = F.array(*(F.lit(quota) for quota in quotas))
-    for _ in range(rounds):
-        counts = linked.groupBy("link", "shard").count()
-        # The group's favourite is the shard with most of it; of equal ones, one that the link's hash picks.
-        taste = F.struct("count", F.xxhash64("link", "shard").alias("draw"), "shard")
-        favourite = counts.groupBy("link").agg(F.max(taste).alias("best")).select("link", F.col("best.shard").alias("wanted"))
-        wishes = linked.join(favourite, "link")
-        staying = wishes.where("shard = wanted").groupBy("wanted").agg(F.count("*").alias("held"))
-        movers = numbered(wishes.where("shard <> wanted"), "wanted", "doc_id", "turn").join(F.broadcast(staying), "wanted", "left")
-        # Those leaving a shard make room only in the next round, so no quota is ever exceeded.
-        leaving = wishes.where("shard <> wanted").groupBy(F.col("shard").alias("wanted")).agg(F.count("*").alias("leaving"))
-        movers = movers.join(F.broadcast(leaving), "wanted", "left").fillna(0, ["held", "leaving"])
-        admitted = F.col("turn") + F.col("held") + F.col("leaving") < room[F.col("wanted")]
-        moved = movers.select("doc_id", "link", F.when(admitted, F.col("wanted")).otherwise(F.col("shard")).alias("shard"))
-        linked = wishes.where("shard = wanted").select("doc_id", "link", "shard").union(moved).checkpoint()
-    return linked
+def settle(kinds: list[tuple[int, int, int]], quotas: list[int]) -> list[tuple[int, int, int, int, int, int, int]]:
+    """Settle groups, given as label, size and number of such groups, in shards with the given quotas.
+
+    Returns label and size, the first and last group by number, the first and
+    last document within each of these groups, and their shard.
+    """
+    room = list(quotas)
+    waiting = [(-size, label, size, 0, groups - 1) for label, size, groups in kinds]
+    heapq.heapify(waiting)
+    settled = []
+    while waiting:
+        left, label, size, first, last = heapq.heappop(waiting)
+        left = -left
+        fitting = [shard for shard, free in enumerate(room) if free >= left]
+        if fitting:
+            shard = label if room[label] >= left else min(fitting, key=room.__getitem__)
+            end, taken = min(last, first + room[shard] // left - 1), left
+        else:
+            shard = max(range(len(room)), key=room.__getitem__)
+            end, taken = first, room[shard]
+            heapq.heappush(waiting, (taken - left, label, size, first, first))
+        settled.append((label, size, first, end, size - left, size - left + taken - 1, shard))
+        room[shard] -= (end - first + 1) * taken
+        if end < last:
+            heapq.heappush(waiting, (-left, label, size, end + 1, last))
+    return settled
+
+
+def _with_settled(facts: DataFrame, total: int, quotas: list[int], folder: str) -> DataFrame:
+    """Add ``settled``, the shard of each document that has links."""
+    spark, shards = facts.sparkSession, len(quotas)
+    groups = facts.groupBy("link", "size").agg(F.count("*").alias("n")).where("n > 1")
+    groups = groups.withColumn("kind", F.col("n") * shards + F.pmod("link", F.lit(shards)))
+    groups.write.parquet(f"{folder}/groups")
+    groups = spark.read.schema(groups.schema).parquet(f"{folder}/groups")
+    # Different sizes add up to the number of documents at most, so there are few of them.
+    kinds = [(row["kind"] % shards, row["kind"] // shards, row["count"]) for row in groups.groupBy("kind").count().collect()]
+    places = [(size * shards + label, *place) for label, size, *place in settle(kinds, quotas)]
+    places = spark.createDataFrame(places, "kind long, first_group long, last_group long, first long, last long, settled int")
+    groups = numbered(groups, "kind", "link", "number").join(F.broadcast(places), "kind").where("number between first_group and last_group")
+    groups = groups.select("link", "size", "first", "last", "settled", ((F.col("n") * PARTS >= total) | (F.col("last") - F.col("first") + 1 < F.col("n"))).alias("large"))
+    groups.write.parquet(f"{folder}/settled")
+    groups = spark.read.schema(groups.schema).parquet(f"{folder}/settled")
+
+    # Large groups, of which there are few, are never brought together in one task.
+    large = groups.where("large").drop("large")
+    keys = F.broadcast(large.select("link", "size").distinct())
+    in_large = numbered(facts.join(keys, ["link", "size"]), "link", "doc_id", "number").join(F.broadcast(large), ["link", "size"]).where("number between first and last")
+    others = facts.join(keys, ["link", "size"], "left_anti").join(groups.where("not large").select("link", "size", "settled"), ["link", "size"], "left")
+    return others.unionByName(in_large.select(others.columns))
 
 
 def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
@@ -60,7 +98,6 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     repeated rows get slots of their own. Other columns are ignored.
     """
     spark = docs.sparkSession
-    ensure_checkpoint_dir(spark)
     folder = new_folder(spark, "shards")
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     facts = docs.select(
@@ -71,16 +108,12 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     )
     facts.write.parquet(f"{folder}/facts")
     facts = spark.read.schema(facts.schema).parquet(f"{folder}/facts")
-    quotas = _quotas(facts.count(), shards)
-
-    groups = facts.groupBy("link", "size").count().where("count > 1").select("link", "size")
-    known = facts.where("doc_id is not null")
-    start = F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int")
-    linked = known.join(groups, ["link", "size"]).select("doc_id", "link", start.alias("shard")).distinct()
-    settled = propagate(linked, quotas).groupBy("doc_id").agg(F.min("shard").alias("settled"))
+    total = facts.count()
+    quotas = _quotas(total, shards)
 
-    # Linked documents come first in a shard; those beyond its quota, single ones as a rule, go where there is room.
-    placed = facts.join(settled, "doc_id", "left").withColumn("shard", F.coalesce("settled", F.pmod(F.xxhash64("doc_id", "text_crc32"), F.lit(shards)).cast("int")))
+    # Linked documents come first in a shard; single ones beyond its quota go where there is room.
+    placed = _with_settled(facts, total, quotas, folder)
+    placed = placed.withColumn("shard", F.coalesce("settled", F.pmod(F.xxhash64("doc_id", "text_crc32"), F.lit(shards)).cast("int")))
     placed = placed.withColumn("queue", F.col("shard") * 2 + F.col("settled").isNull().cast("int")).drop("link", "settled")
     lines = numbered(placed, "queue", "doc_id", "turn")
     lines.write.parquet(f"{folder}/lines")

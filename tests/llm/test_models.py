@@ -70,6 +70,15 @@ def test_shards_are_even_and_keep_copies_together(spark):
     assert all(len({r.shard for r in rows if r.doc_id < 60 and r.doc_id % 10 == k}) == 1 for k in range(10))
 
 
+def test_shards_keep_pairs_whole_beside_a_very_large_group(spark):
+    texts = [(i, "large" if i < 4000 else f"pair {i // 2}" if i < 8000 else f"text {i}") for i in range(12000)]
+    rows = shard_documents(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert sorted(r.doc_id for r in rows) == list(range(12000)) and set(Counter(r.shard for r in rows).values()) == {750}
+    shard = {r.doc_id: r.shard for r in rows}
+    assert len({shard[i] for i in range(4000)}) == 6
+    assert [i for i in range(4000, 8000, 2) if shard[i] != shard[i + 1]] == []
+
+
 def test_fingerprints_follow_the_text(spark):
     draw = random.Random(2)
     texts = ["".join(draw.choices("abcdefgh ", k=3000)) for _ in range(3)]
