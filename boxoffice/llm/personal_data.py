@@ -207,6 +207,18 @@ def all_spans(text: str, regions: list[tuple[int, int]], weights: np.ndarray) ->
     return base, sorted(base + added)
 
 
+def united(spans: list[Span]) -> list[Span]:
+    """Overlapping spans as one that covers them all, of the longest one's kind; by start."""
+    found: list[tuple[int, int, tuple[int, int]]] = []
+    for start, stop, kind in sorted((start, stop, kind) for kind, start, stop in spans):
+        size = stop - start, kind
+        if found and start < found[-1][1]:
+            first, last, longest = found.pop()
+            start, stop, size = first, max(last, stop), max(longest, size)
+        found.append((start, stop, size))
+    return [(kind, start, stop) for start, stop, (_, kind) in found]
+
+
 def train(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS, regions: int = SAMPLE_REGIONS) -> np.ndarray:
     """Fit the field on up to ``regions`` stretches from ``documents`` documents with digits, drawn by hash."""
     with_digits = docs.where(F.col("text").rlike("[0-9]{4}|@"))
@@ -240,17 +252,16 @@ def find_personal_data(docs: DataFrame, weights: np.ndarray) -> DataFrame:
 
 
 def without_personal_data(docs: DataFrame) -> DataFrame:
-    """The documents with each span replaced by its kind, such as ``[EMAIL]``; ``n_chars`` follows if there is one. Other columns stay."""
+    """The documents with each span replaced by its kind, such as ``[EMAIL]``, overlapping ones as one; ``n_chars`` follows if there is one. Other columns stay."""
     weights = train(docs)
 
     def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch["text"].to_pylist()
             for row, regions in _regions(batch["text"].cast(pa.large_string()).fill_null("")):
-                text, last = texts[row], len(texts[row])
-                for start, stop, kind in sorted(((a, b, kind) for kind, a, b in all_spans(text, regions, weights)[1]), reverse=True):
-                    text = text[:start] + f"[{KINDS[kind].upper()}]" + text[min(stop, last) :] if stop <= last else text[:start] + text[last:]
-                    last = start
+                text = texts[row]
+                for kind, start, stop in reversed(united(all_spans(text, regions, weights)[1])):
+                    text = f"{text[:start]}[{KINDS[kind].upper()}]{text[stop:]}"
                 texts[row] = text
             yield batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, batch["text"].type))
 

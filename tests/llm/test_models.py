@@ -105,3 +105,10 @@ def test_masking_keeps_other_columns(spark):
     rows = [(1, "write to a@b.example now", "x", 24), (2, None, None, None), (3, "", "y", 0)]
     got = personal_data.without_personal_data(spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long"))
     assert [tuple(r) for r in got.orderBy("doc_id").collect()] == [(1, "write to [EMAIL] now", "x", 20), (2, None, None, None), (3, "", "y", 0)]
+
+
+def test_masking_leaves_nothing_of_overlapping_spans(spark):
+    # Numbers and addresses made up for this test.
+    texts = ["call +33.1.42.68.53.00 now", "to 10.0.0.25@mail.example.com or 4111111111111111@mail.example.com."]
+    got = personal_data.without_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [r.text for r in got.orderBy("doc_id").collect()] == ["call [PHONE] now", "to [EMAIL] or [EMAIL]."]
