@@ -5,14 +5,20 @@ merge, and never across the places cut at below. A corpus repeats its pieces
 far more often than it invents them, so a batch is cut by numpy, its distinct
 pieces are looked up in a table that the worker process keeps, and only new
 ones go through the tokenizer.
+
+Texts that hold a token which the tokenizer keeps whole, such as
+``<|endoftext|>``, could be cut inside it, so they go through the tokenizer as
+they are.
 """
 
 from __future__ import annotations
 
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from boxoffice.llm import symbols
@@ -58,7 +64,7 @@ class PieceEncoder:
     def __init__(self, path: str, fold: bool):
         """``fold``: the tokenizer ignores ASCII case and the kind of white space, so they can be evened out first."""
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.whole_tokens = "|".join(re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values())
         self.fold = None
         if fold:
             self.fold = symbols.LOWER.copy()
@@ -84,6 +90,19 @@ class PieceEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and where each text's ids start, with the total as the last."""
+        # The tokenizer may even out case before it looks for these tokens.
+        holds = pc.match_substring_regex(texts, self.whole_tokens, ignore_case=True) if self.whole_tokens else None
+        if holds is None or not pc.any(holds).as_py():
+            return self._encode_pieces(texts)
+        ids, offsets = self._encode_pieces(pc.if_else(holds, pa.scalar("", texts.type), texts))
+        encoded = [x.ids for x in self.tokenizer.encode_batch_fast(texts.filter(holds).to_pylist(), add_special_tokens=False)]
+        rows, counts = np.flatnonzero(holds.to_numpy(zero_copy_only=False)), [len(x) for x in encoded]
+        ids = np.insert(ids, np.repeat(offsets[rows], counts), np.concatenate(encoded))
+        added = np.zeros(len(offsets), np.int64)
+        added[rows + 1] = counts
+        return ids, offsets + np.cumsum(added)
+
+    def _encode_pieces(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = symbols.joined(texts)
         starts = piece_starts(data, offsets)
         if self.fold is not None:

@@ -16,7 +16,7 @@ from boxoffice.llm.line_quality import document_quality
 from boxoffice.llm.packing import pack_documents
 from boxoffice.llm.sharding import shard_documents
 
-TEXTS = {1: "It's a test, isn't it?\n\nYes  indeed.", 2: "", 3: None, 4: "é中 " * 900, 5: "one two three " * 700, 6: "It's", 7: "It's"}
+TEXTS = {1: "It's a test, isn't it?\n\nYes  indeed.", 2: "", 3: None, 4: "é中 " * 900, 5: "one two three " * 700, 6: "It's", 7: "It's", 8: "one<|endoftext|> two", 9: " <|startoftext|>Three <|ENDOFTEXT|>"}
 
 
 @pytest.fixture(scope="module")
