@@ -79,6 +79,16 @@ def packed_ranges(docs: np.ndarray, starts: np.ndarray, stops: np.ndarray, bucke
     return pa.Table.from_batches([*packer.add(_document_hashes(records["doc_id"]), records), *packer.flush()], _SCHEMA)
 
 
+def joined_ranges(found: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Overlapping ranges of a document as one; all are equally long."""
+    docs, starts, stops = found[:, np.lexsort((found[1], found[0]))]
+    fresh = np.ones(len(docs), bool)
+    fresh[1:] = (docs[1:] != docs[:-1]) | (starts[1:] > stops[:-1])
+    first = np.flatnonzero(fresh)
+    last = np.append(first[1:], len(docs)) - 1 if len(first) else first
+    return docs[first], starts[first], stops[last]
+
+
 def edit_texts(texts: DataFrame, ranges: DataFrame, buckets: int, edit: Callable[..., pa.Table], schema: str) -> DataFrame:
     """Bring documents and the ranges found in them together, and apply ``edit`` to each bucket of documents.
 

@@ -9,7 +9,8 @@
    occurrence; the word ranges found are gathered per document and cut out.
 
 All windows are judged on the input. A passage repeated within one document
-counts as well as one shared between documents.
+counts as well as one shared between documents. Anchors with very many places
+are left to :mod:`~boxoffice.llm.crowds`.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxoffice.llm import symbols
+from boxoffice.llm import crowds, symbols
 from boxoffice.llm.exchange import PACKED, Packer, buckets_for, edit_texts, packed_ranges, unpacked
 
 WIDTH = 35
@@ -30,15 +31,15 @@ ANCHOR_WORDS = 6
 SHARD_BYTES = 1 << 20
 
 
-def _segments(width: int, buckets: int):
-    gram = min(ANCHOR_WORDS, width)
-
+def _segments(width: int, gram: int, buckets: int, crowded: np.ndarray):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = Packer(buckets)
         for batch in symbols.text_slices(batches):
             data, offsets = symbols.joined(batch.column("text"))
             starts, ends, first_words = symbols.word_bounds(data, offsets)
             begin, length, _, hashes = symbols.anchored_segments(symbols.word_hashes(data, starts, ends), first_words, width, gram)
+            other = ~np.isin(hashes, crowded)
+            begin, length, hashes = (x[other] for x in (begin, length, hashes))
             if not len(begin):
                 continue
             owner = np.searchsorted(first_words, begin, "right") - 1
@@ -141,12 +142,12 @@ def remove_recurring_phrases(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     buckets = buckets_for(texts, SHARD_BYTES)
-    found = (
-        texts.where("doc_id is not null and text is not null")
-        .mapInArrow(_segments(width, buckets), PACKED)
-        .groupBy("bucket")
-        .applyInArrow(_located(width, buckets), PACKED)
-    )
+    gram = min(ANCHOR_WORDS, width)
+    compared = texts.where("doc_id is not null and text is not null")
+    crowded = crowds.crowded_anchors(compared, width, gram, crowds.read_words)
+    found = compared.mapInArrow(_segments(width, gram, buckets, crowded), PACKED).groupBy("bucket").applyInArrow(_located(width, buckets), PACKED)
+    if len(crowded):
+        found = found.union(crowds.crowded_ranges(compared, width, gram, crowds.read_words, crowded, buckets, keep_first=False))
     return edit_texts(texts, found, buckets, _cut_out, "doc_id long, kept_text string, n_words long, n_removed long")
 
 

@@ -12,6 +12,8 @@
    one before it.
 4. Suffixes that share enough to the right and equal bytes to the left hold
    the same window; the smallest ``doc_id`` keeps it.
+
+Anchors with very many places are left to :mod:`~boxoffice.llm.crowds`.
 """
 
 from __future__ import annotations
@@ -23,20 +25,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxoffice.llm import symbols
-from boxoffice.llm.exchange import PACKED, Packer, buckets_for, edit_texts, packed_ranges, unpacked
+from boxoffice.llm import crowds, symbols
+from boxoffice.llm.exchange import PACKED, Packer, buckets_for, edit_texts, joined_ranges, packed_ranges, unpacked
 
 WIDTH = 50
 ANCHOR_BYTES = 8
 RANGE_BYTES = 1 << 20
 
 
-def binary_array(data: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    """Strings of the given lengths, cut from the bytes in order."""
-    edges = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(edges), pa.py_buffer(np.ascontiguousarray(data))])
-
-
 def padded(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, size: int) -> np.ndarray:
     """One row of ``size`` bytes for each span, filled up with zeros."""
     rows = np.zeros((len(starts), size), np.uint8)
@@ -54,14 +50,14 @@ def shared_prefixes(rows: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return shared
 
 
-def _suffixes(width: int, buckets: int):
-    gram = min(ANCHOR_BYTES, width)
-
+def _suffixes(width: int, gram: int, buckets: int, crowded: np.ndarray):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = Packer(buckets)
         for batch in symbols.text_slices(batches, limit=1 << 20):
             data, offsets = symbols.joined(batch.column("text"))
             begin, length, anchor, hashes = symbols.anchored_segments(symbols.byte_codes(data), offsets, width, gram)
+            other = ~np.isin(hashes, crowded)
+            begin, length, anchor, hashes = (x[other] for x in (begin, length, anchor, hashes))
             if not len(begin):
                 continue
             right = begin + length - anchor
@@ -76,8 +72,8 @@ def _suffixes(width: int, buckets: int):
                 "doc_id": pa.array(batch.column("doc_id").to_numpy(zero_copy_only=False)[owner]),
                 "at": pa.array(anchor - offsets[owner]),
                 "shared": pa.array(shared.astype(np.uint8)),
-                "rest": binary_array(data[symbols.ragged(anchor + shared, right - shared)], right - shared),
-                "left": binary_array(data[symbols.ragged(begin, left)], left),
+                "rest": symbols.binary_array(data[symbols.ragged(anchor + shared, right - shared)], right - shared),
+                "left": symbols.binary_array(data[symbols.ragged(begin, left)], left),
             }
             yield from packer.add(hashes, pa.record_batch(records))
         yield from packer.flush()
@@ -208,7 +204,7 @@ def _repeats(width: int, buckets: int):
             least = np.repeat(docs[rows_here[first]], np.diff(np.append(first, len(key))))
             later = rows_here[docs[rows_here] > least]
             found.append(np.stack([docs[later], at[later] - back, at[later] + ahead]))
-        return packed_ranges(*_joined_ranges(np.concatenate(found, 1)), buckets)
+        return packed_ranges(*joined_ranges(np.concatenate(found, 1)), buckets)
 
     return resolve
 
@@ -221,16 +217,6 @@ def _prefix_hashes(rows: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def _joined_ranges(found: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Overlapping ranges of a document as one; all are equally long."""
-    docs, starts, stops = found[:, np.lexsort((found[1], found[0]))]
-    fresh = np.ones(len(docs), bool)
-    fresh[1:] = (docs[1:] != docs[:-1]) | (starts[1:] > stops[:-1])
-    first = np.flatnonzero(fresh)
-    last = np.append(first[1:], len(docs)) - 1 if len(first) else first
-    return docs[first], starts[first], stops[last]
-
-
 def _cut_out(ids: pa.Array, texts: pa.Array, rows: np.ndarray, begins: np.ndarray, stops: np.ndarray) -> pa.Table:
     data, offsets = symbols.joined(texts)
     removed = symbols.covered(offsets[rows] + begins, offsets[rows] + stops, len(data))
@@ -240,7 +226,7 @@ def _cut_out(ids: pa.Array, texts: pa.Array, rows: np.ndarray, begins: np.ndarra
     opening[firsts] = removed[firsts]
     cut, runs = np.concatenate([[0], np.cumsum(removed)]), np.concatenate([[0], np.cumsum(opening)])
     sizes, n_removed = np.diff(offsets), np.diff(cut[offsets])
-    return pa.table({"doc_id": ids, "kept": binary_array(data[~removed], sizes - n_removed), "n_bytes": sizes, "n_removed": n_removed, "n_spans": np.diff(runs[offsets])})
+    return pa.table({"doc_id": ids, "kept": symbols.binary_array(data[~removed], sizes - n_removed), "n_bytes": sizes, "n_removed": n_removed, "n_spans": np.diff(runs[offsets])})
 
 
 def remove_repeated_bytes(docs: DataFrame, width: int = WIDTH) -> DataFrame:
@@ -253,12 +239,12 @@ def remove_repeated_bytes(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     buckets = buckets_for(texts, RANGE_BYTES)
-    found = (
-        texts.where("doc_id is not null and text is not null")
-        .mapInArrow(_suffixes(width, buckets), PACKED)
-        .groupBy("bucket")
-        .applyInArrow(_repeats(width, buckets), PACKED)
-    )
+    gram = min(ANCHOR_BYTES, width)
+    compared = texts.where("doc_id is not null and text is not null")
+    crowded = crowds.crowded_anchors(compared, width, gram, crowds.read_bytes)
+    found = compared.mapInArrow(_suffixes(width, gram, buckets, crowded), PACKED).groupBy("bucket").applyInArrow(_repeats(width, buckets), PACKED)
+    if len(crowded):
+        found = found.union(crowds.crowded_ranges(compared, width, gram, crowds.read_bytes, crowded, buckets, keep_first=True))
     return edit_texts(texts, found, buckets, _cut_out, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
 
 

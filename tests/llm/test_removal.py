@@ -7,7 +7,9 @@ from collections import Counter
 
 import pytest
 
+from boxoffice.llm import crowds, repeated_phrases, suffix_dedup
 from boxoffice.llm.decontamination import benchmark_leaks
+from boxoffice.llm.exchange import unpacked
 from boxoffice.llm.repeated_phrases import remove_recurring_phrases
 from boxoffice.llm.shingle_join import similar_sets
 from boxoffice.llm.suffix_dedup import remove_repeated_bytes
@@ -32,7 +34,14 @@ def docs(spark, texts):
     return spark.createDataFrame([(k, v, 1, "other") for k, v in texts.items()] + [(None, texts[0], 2, None)], SCHEMA).repartition(5)
 
 
-def test_recurring_phrases(docs, texts):
+@pytest.fixture(params=[crowds.MOST_PLACES, 3, 0])
+def most_places(request, monkeypatch):
+    """No anchor is crowded, some are, or all."""
+    monkeypatch.setattr(crowds, "MOST_PLACES", request.param)
+    monkeypatch.setattr(crowds, "SAMPLE_SHARE", 1.0)
+
+
+def test_recurring_phrases(docs, texts, most_places):
     words = {k: (v or "").split() for k, v in texts.items()}
     windows = Counter(tuple(w[i : i + 35]) for w in words.values() for i in range(len(w) - 34))
     got = {r.doc_id: r for r in remove_recurring_phrases(docs).collect()}
@@ -43,7 +52,7 @@ def test_recurring_phrases(docs, texts):
         assert (got[key].n_words, got[key].n_removed) == (len(own), len(gone))
 
 
-def test_repeated_bytes(docs, texts):
+def test_repeated_bytes(docs, texts, most_places):
     seen, got = set(), {r.doc_id: r for r in remove_repeated_bytes(docs).collect()}
     for key in sorted(texts):
         data = (texts[key] or "").encode()
@@ -54,6 +63,26 @@ def test_repeated_bytes(docs, texts):
         assert got[key].n_spans == sum(i - 1 not in gone for i in gone)
 
 
+@pytest.mark.parametrize(("module", "search", "remove", "n_whole"), [(repeated_phrases, "_located", remove_recurring_phrases, 0), (suffix_dedup, "_repeats", remove_repeated_bytes, 1)])
+def test_many_copies_do_not_meet_in_one_task(spark, texts, monkeypatch, module, search, remove, n_whole):
+    whole = getattr(module, search)
+
+    def bounded(width, buckets):
+        inner = whole(width, buckets)
+
+        def run(group):
+            assert unpacked(group).num_rows < 400
+            return inner(group)
+
+        return run
+
+    monkeypatch.setattr(module, search, bounded)
+    monkeypatch.setattr(crowds, "MOST_PLACES", 100)
+    monkeypatch.setattr(crowds, "SAMPLE_SHARE", 1.0)
+    rows = remove(spark.createDataFrame([(i, texts[5]) for i in range(400)], "doc_id long, text string")).collect()
+    assert len(rows) == 400 and sum(r.n_removed == 0 for r in rows) == n_whole
+
+
 def test_similar_sets(docs, texts):
     sets = {}
     for key, text in texts.items():
