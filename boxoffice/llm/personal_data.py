@@ -26,6 +26,7 @@ KINDS = ("email", "ip", "card", "phone")
 MOST_PIECES = 12
 SAMPLE_DOCUMENTS = 2000
 SAMPLE_REGIONS = 1500
+LONGEST_REGION = 200
 
 _LOCAL = set("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -219,18 +220,23 @@ def united(spans: list[Span]) -> list[Span]:
     return [(kind, start, stop) for start, stop, (_, kind) in found]
 
 
-def train(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS, regions: int = SAMPLE_REGIONS) -> np.ndarray:
-    """Fit the field on up to ``regions`` stretches from ``documents`` documents with digits, drawn by hash."""
+def train(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS, regions: int = SAMPLE_REGIONS, longest: int = LONGEST_REGION) -> np.ndarray:
+    """Fit the field on up to ``regions`` stretches from ``documents`` documents with digits, both drawn by hash.
+
+    Stretches of more than ``longest`` characters are left out.
+    """
     with_digits = docs.where(F.col("text").rlike("[0-9]{4}|@"))
     drawn = with_digits.select("text", F.xxhash64("doc_id").alias("draw")).orderBy("draw", "text").limit(documents)
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in symbols.text_slices(batches):
-            texts = batch["text"].to_pylist()
-            yield pa.record_batch({"region": [texts[row][a:b][:200] for row, found in _regions(batch["text"]) for a, b in found[:5]]}, schema=pa.schema([("region", pa.string())]))
+            texts, draws = batch["text"].to_pylist(), batch["draw"].to_pylist()
+            rows = [(draws[row], a, texts[row][a:b]) for row, found in _regions(batch["text"]) for a, b in found if b - a <= longest]
+            columns = zip(*rows) if rows else ([], [], [])
+            yield pa.record_batch([pa.array(x, kind) for x, kind in zip(columns, (pa.int64(), pa.int64(), pa.string()))], names=["draw", "at", "region"])
 
-    found = drawn.select("text").mapInArrow(collect, "region string").limit(regions).collect()  # bounded by the sample
-    return fit(sorted(row["region"] for row in found))
+    found = drawn.mapInArrow(collect, "draw long, at long, region string").orderBy(F.xxhash64("draw", "at"), "region").limit(regions)
+    return fit(sorted(row["region"] for row in found.select("region").collect()))  # bounded by the sample
 
 
 def find_personal_data(docs: DataFrame, weights: np.ndarray) -> DataFrame:

@@ -112,3 +112,11 @@ def test_masking_leaves_nothing_of_overlapping_spans(spark):
     texts = ["call +33.1.42.68.53.00 now", "to 10.0.0.25@mail.example.com or 4111111111111111@mail.example.com."]
     got = personal_data.without_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
     assert [r.text for r in got.orderBy("doc_id").collect()] == ["call [PHONE] now", "to [EMAIL] or [EMAIL]."]
+
+
+def test_training_draws_whole_stretches_from_the_whole_text(spark, monkeypatch):
+    monkeypatch.setattr(personal_data, "fit", lambda regions: regions)
+    numbers = [str(i) * 4 for i in range(1, 10)]
+    docs = spark.createDataFrame([(1, " and ".join([*numbers, "12 " * 100]))], "doc_id long, text string")
+    assert personal_data.train(docs) == numbers
+    assert len(personal_data.train(docs, regions=4)) == 4
