@@ -198,12 +198,13 @@ def _regions(texts: pa.Array) -> Iterator[tuple[int, list[tuple[int, int]]]]:
 def all_spans(text: str, regions: list[tuple[int, int]], weights: np.ndarray) -> tuple[list[Span], list[Span]]:
     """The rules' spans, and these with what the field adds where no rule applies."""
     base = rule_spans(text)
-    taken = sorted((start, stop) for _, start, stop in base)
+    taken, passed = [(start, stop) for _, start, stop in united(base)], 0
     added = []
     for low, high in regions:
-        inner = [(a, b) for a, b in taken if a < high and b > low] if taken else []
-        for kind, start, stop in best_spans(text[low:high], weights):
-            if not any(a < low + stop and b > low + start for a, b in inner):
+        for kind, start, stop in reversed(best_spans(text[low:high], weights)):
+            while passed < len(taken) and taken[passed][1] <= low + start:
+                passed += 1
+            if passed == len(taken) or taken[passed][0] >= low + stop:
                 added.append((kind, low + start, low + stop))
     return base, sorted(base + added)
 
@@ -220,13 +221,25 @@ def united(spans: list[Span]) -> list[Span]:
     return [(kind, start, stop) for start, stop, (_, kind) in found]
 
 
+def masked_text(text: str, spans: list[Span]) -> str:
+    """The text with each span replaced by its kind, overlapping ones as one."""
+    parts, after = [], 0
+    for kind, start, stop in united(spans):
+        parts += [text[after:start], f"[{KINDS[kind].upper()}]"]
+        after = stop
+    return "".join([*parts, text[after:]])
+
+
 def train(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS, regions: int = SAMPLE_REGIONS, longest: int = LONGEST_REGION) -> np.ndarray:
     """Fit the field on up to ``regions`` stretches from ``documents`` documents with digits, both drawn by hash.
 
     Stretches of more than ``longest`` characters are left out.
     """
-    with_digits = docs.where(F.col("text").rlike("[0-9]{4}|@"))
-    drawn = with_digits.select("text", F.xxhash64("doc_id").alias("draw")).orderBy("draw", "text").limit(documents)
+    with_digits = F.col("text").rlike("[0-9]{4}|@")
+    texts = docs.select(F.xxhash64("doc_id", "text").alias("draw"), "text")
+    # The draws alone decide where the sample ends; its texts stay in their tasks.
+    last = texts.where(with_digits).select("draw").orderBy("draw").limit(documents).agg(F.max("draw")).first()[0]
+    drawn = texts.where(F.col("draw") <= F.lit(last).cast("long")).where(with_digits)
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in symbols.text_slices(batches):
@@ -263,13 +276,13 @@ def without_personal_data(docs: DataFrame) -> DataFrame:
 
     def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch["text"].to_pylist()
-            for row, regions in _regions(batch["text"].cast(pa.large_string()).fill_null("")):
-                text = texts[row]
-                for kind, start, stop in reversed(united(all_spans(text, regions, weights)[1])):
-                    text = f"{text[:start]}[{KINDS[kind].upper()}]{text[stop:]}"
-                texts[row] = text
-            yield batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, batch["text"].type))
+            at, kind_of_text, read = batch.schema.get_field_index("text"), batch["text"].type, 0
+            for part in symbols.text_slices(iter([batch])):
+                texts = batch["text"].slice(read, len(part)).to_pylist()
+                read += len(part)
+                for row, regions in _regions(part["text"]):
+                    texts[row] = masked_text(texts[row], all_spans(texts[row], regions, weights)[1])
+                yield part.set_column(at, "text", pa.array(texts, kind_of_text))
 
     masked = docs.mapInArrow(mask, docs.schema)
     return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else masked
