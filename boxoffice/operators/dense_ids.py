@@ -87,3 +87,25 @@ def exclusive_prefix_sum(
         .withColumn(name, F.col("__offset") + F.coalesce(F.sum(value).over(within), F.lit(0)))
         .drop("__block", "__offset")
     )
+
+
+def number_rows(df: DataFrame, order: Sequence[Column], name: str, folder: str, rows: int, first: int = 1) -> DataFrame:
+    """Add ``name`` = ``first``, ``first`` + 1, ... following ``order``, through a sorted copy in ``folder``.
+
+    Like :func:`dense_ids`, for jobs that write the numbered rows somewhere
+    else and then discard ``folder``. Each stored row keeps its place, so the
+    numbers are the same however often the result is read. ``rows`` is an
+    upper bound of the row count and sizes the ranges.
+    """
+    spark = df.sparkSession
+    ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // ROWS_PER_RANGE))
+    keys = [*order, F.col("__tie")]
+    ranged = df.withColumn("__tie", F.monotonically_increasing_id()).repartitionByRange(ranges, *keys).sortWithinPartitions(*keys)
+    ranged.drop("__tie").withColumn("__place", F.monotonically_increasing_id()).write.parquet(folder)
+    stored = spark.read.parquet(folder).withColumn("__range", F.shiftright("__place", _POSITION_BITS))
+    before = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    counts = stored.groupBy("__range").agg(F.count(F.lit(1)).alias("__rows"))
+    offsets = counts.select("__range", F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias("__offset"))
+    position = F.col("__place") - F.shiftleft("__range", _POSITION_BITS)
+    numbered = stored.join(bounded_broadcast(offsets, ranges), "__range").withColumn(name, F.col("__offset") + position + first)
+    return numbered.select(name, *df.columns)

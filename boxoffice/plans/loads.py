@@ -185,7 +185,7 @@ def run_reports(spark: SparkSession, source, outdir: str | None = None, names: S
 # ---------------------------------------------------------------------------
 
 # The ten feed fields split out of each line, with their count.
-_FEED_FIELDS_CTE_SQL = """
+FEED_FIELDS_CTE_SQL = """
 split_lines AS (
   SELECT feed_line_id, file_name, line_no, line, string_split(line, chr(9)) AS f,
          len(string_split(line, chr(9))) AS n
@@ -222,17 +222,17 @@ checked AS (
 )"""
 
 TICKET_FEED_LOAD_SQL = f"""
-WITH {_FEED_FIELDS_CTE_SQL}
+WITH {FEED_FIELDS_CTE_SQL}
 SELECT feed_line_id, {", ".join(LOAD_COLUMNS)} FROM checked WHERE reason IS NULL
 """
 
 TICKET_FEED_CHECK_SQL = f"""
-WITH {_FEED_FIELDS_CTE_SQL}
+WITH {FEED_FIELDS_CTE_SQL}
 SELECT feed_line_id, file_name, line_no, reason FROM checked WHERE reason IS NOT NULL
 """
 
 TABLE_APPEND_SQL = f"""
-WITH {_FEED_FIELDS_CTE_SQL}
+WITH {FEED_FIELDS_CTE_SQL}
 SELECT {", ".join(LOAD_COLUMNS)} FROM fact_ticket_sales
 UNION ALL
 SELECT {", ".join(LOAD_COLUMNS)} FROM checked WHERE reason IS NULL

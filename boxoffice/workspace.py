@@ -40,9 +40,23 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
+_made: set[str] = set()
+
+
 def new_folder(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path below the shared checkpoint folder."""
-    return f"{checkpoint_root(spark)}/boxoffice/{name}-{uuid.uuid4().hex[:12]}"
+    folder = f"{checkpoint_root(spark)}/boxoffice/{name}-{uuid.uuid4().hex[:12]}"
+    _made.add(folder)
+    return folder
+
+
+def discard(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that :func:`new_folder` named in this process; any other path is refused."""
+    if folder not in _made:
+        raise ValueError(f"{folder} was not made by this run")
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    _made.remove(folder)
 
 
 def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
