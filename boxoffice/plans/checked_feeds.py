@@ -1,18 +1,14 @@
 """Appending ticket exports to a numbered fact table, with their keys checked.
 
-The stored fact is a folder of loads. The first load numbers the received
-fact; every later one adds an export's accepted lines under the ids that
-follow, and keeps a record of what became of each line. A load is written to
-a folder of its own and counts once its entry stands in the load log, which is
-written last and holds one row. So a run that stops anywhere leaves the table
-as it was, and running it again appends every line exactly once. Files of
-earlier loads are never rewritten. Loads must run one at a time.
+The stored fact is a series of loads (see :mod:`boxoffice.sources.load_log`).
+The first load numbers the received fact; every later one adds an export's
+accepted lines under the ids that follow, and keeps a record of what became of
+each line. So a run that stops anywhere leaves the table as it was, running it
+again appends every line exactly once, and stored rows are never rewritten.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,48 +16,43 @@ from boxoffice.operators.dense_ids import number_rows
 from boxoffice.plans.loads import FEED_FIELDS_CTE_SQL, LOAD_COLUMNS
 from boxoffice.plans.publish import FACT, arrival_order, mark_unknown_keys
 from boxoffice.sources import feed
+from boxoffice.sources.load_log import LoadLog
 from boxoffice.warehouse import Warehouse
-from boxoffice.workspace import discard, new_folder, read_if_present
+from boxoffice.workspace import discard, new_folder
 
 LINE = ["file_name", "line_no", "feed_line_id"]
-_LOG = "load_no int, folder string, last_id long"
+
+
+def new_lines(export: DataFrame, known: DataFrame | None) -> DataFrame:
+    """The lines of an export that are not among the ``known`` ones, by file, number and id."""
+    if known is None:
+        return export
+    renamed = known.select(*[F.col(name).alias(f"__{name}") for name in LINE])
+    return export.join(renamed, [F.col(name).eqNullSafe(F.col(f"__{name}")) for name in LINE], "left_anti")
 
 
 class NumberedFact:
     """A fact table whose rows carry ids from 1 without gaps, stored load by load below ``target``."""
 
     def __init__(self, spark: SparkSession, target: str):
-        self.spark, self.target = spark, target
-
-    def loads(self) -> list:
-        """The finished loads in order: one small row for each."""
-        log = read_if_present(self.spark, f"{self.target}/log")
-        return log.orderBy("load_no").collect() if log is not None else []
+        self.spark, self.log = spark, LoadLog(spark, target)
 
     def rows(self) -> DataFrame:
         """All stored rows with their ``fact_id``."""
-        return self.spark.read.parquet(*[f"{self.target}/{load.folder}/fact" for load in self.loads()]).select("fact_id", *LOAD_COLUMNS)
+        return self.log.read("fact").select("fact_id", *LOAD_COLUMNS)
 
     def lines(self) -> DataFrame | None:
         """What became of every line loaded so far: the line, ``outcome`` and ``fact_id``; None before the first export."""
-        folders = [f"{self.target}/{load.folder}/lines" for load in self.loads() if load.load_no]
-        return self.spark.read.parquet(*folders) if folders else None
-
-    def _new_load(self) -> str:
-        return f"load-{uuid.uuid4().hex[:12]}"
-
-    def _finish(self, load_no: int, folder: str, last_id: int) -> None:
-        """Enter a written load in the log, which makes it part of the table."""
-        self.spark.createDataFrame([(load_no, folder, last_id)], _LOG).coalesce(1).write.mode("append").parquet(f"{self.target}/log")
+        return self.log.read("lines", first=1)
 
     def start(self, fact: DataFrame) -> None:
         """Store the received fact under ids from 1 in arrival order, unless the table has been started."""
-        if self.loads():
+        if self.log.loads():
             return
-        folder, staged, count = self._new_load(), new_folder(self.spark, "numbered-fact"), fact.count()
-        number_rows(fact, arrival_order(fact), "fact_id", staged, count).write.parquet(f"{self.target}/{folder}/fact")
+        folder, staged, count = self.log.new_folder(), new_folder(self.spark, "numbered-fact"), fact.count()
+        number_rows(fact, arrival_order(fact), "fact_id", staged, count).write.parquet(self.log.path(folder, "fact"))
         discard(self.spark, staged)
-        self._finish(0, folder, count)
+        self.log.finish(0, folder, count)
 
     def append(self, wh: Warehouse, export: DataFrame) -> None:
         """Judge the lines of ``export`` that no earlier load holds, and append the accepted ones.
@@ -69,25 +60,23 @@ class NumberedFact:
         A line is known by its file, its number and its id. Accepted lines are
         numbered in that order; lines equal in all three take consecutive ids.
         """
-        loads, known = self.loads(), self.lines()
-        if known is not None:
-            export = export.join(known.select(*[F.col(name).alias(f"__{name}") for name in LINE]), [F.col(name).eqNullSafe(F.col(f"__{name}")) for name in LINE], "left_anti")
+        last, export = self.log.loads()[-1], new_lines(export, self.lines())
         if export.isEmpty():
             return
-        staged, folder = new_folder(self.spark, "checked-feed"), self._new_load()
+        staged, folder = new_folder(self.spark, "checked-feed"), self.log.new_folder()
         feed.parse_feed(export).write.parquet(f"{staged}/parsed")
         parsed = self.spark.read.parquet(f"{staged}/parsed")
         marked = mark_unknown_keys(wh, parsed, "unknown", f"{staged}/unknown_keys")
         judged = marked.withColumn("outcome", F.when(~F.col("accepted"), "malformed").when(F.col("unknown"), "unknown_key").otherwise("appended"))
         accepted = judged.where("outcome = 'appended'").select(*LINE, *LOAD_COLUMNS)
-        numbered = number_rows(accepted, [F.col(name).asc_nulls_first() for name in LINE], "fact_id", f"{staged}/sorted", parsed.count(), loads[-1].last_id + 1)
-        numbered.write.parquet(f"{self.target}/{folder}/fact")
+        numbered = number_rows(accepted, [F.col(name).asc_nulls_first() for name in LINE], "fact_id", f"{staged}/sorted", parsed.count(), last.last_id + 1)
+        numbered.write.parquet(self.log.path(folder, "fact"))
 
-        stored = self.spark.read.parquet(f"{self.target}/{folder}/fact")
+        stored = self.spark.read.parquet(self.log.path(folder, "fact"))
         rejected = judged.where("outcome <> 'appended'").select(*LINE, "outcome", F.lit(None).cast("long").alias("fact_id"), "reason")
         appended = stored.select(*LINE, F.lit("appended").alias("outcome"), "fact_id", F.lit(None).cast("string").alias("reason"))
-        appended.union(rejected).write.parquet(f"{self.target}/{folder}/lines")
-        self._finish(loads[-1].load_no + 1, folder, loads[-1].last_id + stored.count())
+        appended.union(rejected).write.parquet(self.log.path(folder, "lines"))
+        self.log.finish(last.load_no + 1, folder, last.last_id + stored.count())
         discard(self.spark, staged)
 
 
