@@ -29,9 +29,14 @@ from boxoffice.warehouse import Warehouse
 from boxoffice.workspace import new_folder
 
 
-def _totals(rows: DataFrame, price: str = "ticket_price", tickets=F.lit(1)) -> DataFrame:
-    """``week_sales`` and ``tickets`` per ``week_start``."""
-    return rows.groupBy("week_start").agg(F.sum(price).cast("decimal(18,2)").alias("week_sales"), F.sum(tickets).cast("long").alias("tickets"))
+def _totals(rows: DataFrame) -> DataFrame:
+    """``week_sales`` and ``tickets`` per ``week_start``, of fact rows."""
+    return _summed(rows.select("week_start", F.col("ticket_price").alias("week_sales"), F.lit(1).alias("tickets")))
+
+
+def _summed(totals: DataFrame) -> DataFrame:
+    """Several totals of a week as one."""
+    return totals.groupBy("week_start").agg(F.sum("week_sales").cast("decimal(18,2)").alias("week_sales"), F.sum("tickets").cast("long").alias("tickets"))
 
 
 def stored_totals(log: LoadLog) -> DataFrame:
@@ -61,7 +66,7 @@ def weekly_totals_refresh(spark: SparkSession, source, target: str | None = None
         fresh.write.parquet(log.path(folder, "lines"))
         added = _totals(wh.sales(fact=spark.read.parquet(log.path(folder, "lines"))))
         before = stored_totals(log).join(added.select("week_start"), "week_start", "left_semi")
-        _totals(before.union(added), "week_sales", F.col("tickets")).withColumn("load_no", F.lit(load_no)).write.parquet(log.path(folder, "totals"))
+        _summed(before.union(added)).withColumn("load_no", F.lit(load_no)).write.parquet(log.path(folder, "totals"))
         log.finish(load_no, folder)
 
     touched = wh.sales(fact=lines).select("week_start", F.lit(True).alias("__touched")).distinct()
