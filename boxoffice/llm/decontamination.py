@@ -134,6 +134,12 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least: int = LEAST_WO
     match nothing. Equal items are each reported. Other columns are ignored.
     """
     texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    found = [texts.mapInArrow(_tiling(part, least, coverage), FOUND) for part in _item_blocks(benchmark)]
+    return reduce(DataFrame.union, found) if found else docs.sparkSession.createDataFrame([], FOUND)
+
+
+def _item_blocks(benchmark: DataFrame) -> list[list[tuple[int, np.ndarray]]]:
+    """The benchmark's items as words, in blocks of ``BLOCK_BYTES`` of text; items without words are left out."""
     results, block, size = [], [], 0
     for row in benchmark.where("text is not null").select("item_id", "text").toLocalIterator():
         block.append((row["item_id"], normal_words(pa.array([row["text"]], pa.large_string()))[0]))
@@ -142,13 +148,26 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least: int = LEAST_WO
             results.append(block)
             block, size = [], 0
     results = [[x for x in part if len(x[1])] for part in (*results, block)]
-    found = [texts.mapInArrow(_tiling(part, least, coverage), FOUND) for part in results if part]
-    return reduce(DataFrame.union, found) if found else docs.sparkSession.createDataFrame([], FOUND)
+    return [part for part in results if part]
+
+
+def without_leaks(docs: DataFrame, benchmark: DataFrame, least: int = LEAST_WORDS, coverage: float = COVERAGE) -> DataFrame:
+    """The documents that hold no benchmark item, with all their columns; rows without ``doc_id`` and repeated rows are searched like any other."""
+
+    def clean(search):
+        def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                rows = pa.record_batch({"doc_id": pa.array(np.arange(len(batch))), "text": batch["text"]})
+                free = np.ones(len(batch), bool)
+                for found in search(iter([rows])):
+                    free[found["doc_id"].to_numpy()] = False
+                yield batch.filter(pa.array(free))
 
+        return keep
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item, with all their columns; rows without ``doc_id`` stay."""
-    return docs.join(benchmark_leaks(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    for part in _item_blocks(benchmark):
+        docs = docs.mapInArrow(clean(_tiling(part, least, coverage)), docs.schema)
+    return docs
 
 
 def leaked_benchmark_items(spark: SparkSession, source: str) -> DataFrame:

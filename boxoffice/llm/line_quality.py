@@ -189,9 +189,16 @@ def score_documents(docs: DataFrame, model: LineModel) -> DataFrame:
 
 
 def good_documents(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """The documents that the model accepts, with all their columns; rows without ``doc_id`` stay."""
-    rejected = score_documents(docs.where("doc_id is not null"), train(docs, labels)).where(F.col("score") < threshold)
-    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """The documents that the model accepts, with all their columns; rows without ``doc_id`` and repeated rows are judged like any other."""
+    model = train(docs, labels)
+
+    def accept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = [model.scores(part["text"]) for part in symbols.text_slices(iter([batch]), limit=1 << 20)]
+            if scores:
+                yield batch.filter(pa.array(np.concatenate(scores) >= threshold))
+
+    return docs.mapInArrow(accept, docs.schema)
 
 
 def document_quality(spark: SparkSession, source: str) -> DataFrame:

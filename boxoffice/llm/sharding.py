@@ -1,20 +1,21 @@
 """Shards of equal document counts that keep linked documents together, by balanced label propagation.
 
-Documents with equal texts are linked and share one label, the shard that the
-text's hash picks. A group that its shard has no room for passes its label on
-to the next best shard: the fullest one that still takes the whole group. The
-largest groups choose first, so only a group that no shard can hold is split;
-it fills as few shards as it can. What has no links then fills the shards up,
-so that their counts differ by one at most.
-
-Groups of one size and label are alike, so the labels are settled on the
-number of groups of each size, whatever the size of the corpus. Every group
-then reads its shard off the outcome by its number.
+Documents with equal texts are linked. Every document starts in a shard by the
+hash of its id. In each round Spark brings together where the documents of a
+group stand, and the group asks for the shard with most of them that still has
+room for all. Groups that ask for the same shard are let in until its quota is
+used up; the others ask again in the next round. The largest groups move
+first, so only a group that no shard can hold is split, and it fills as few
+shards as it can. What has no links then fills the shards up, so that their
+counts differ by one at most.
+
+Rounds work on one row for each group of one order of magnitude, not on
+documents. The driver only keeps the room that is left in each shard.
 """
 
 from __future__ import annotations
 
-import heapq
+import logging
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,62 +26,86 @@ SHARDS = 16
 PARTS = 1024
 
 
-def numbered(frame: DataFrame, group: str, by: str, name: str) -> DataFrame:
-    """Number the rows of each group without gaps from 0, in parts by the hash of ``by``, so that a large group is never in one task."""
+_log = logging.getLogger(__name__)
+
+
+def running_total(frame: DataFrame, group: str, by: str, value: str, name: str) -> DataFrame:
+    """Add the sum of ``value`` over the rows before each row of its group, in parts by the hash of ``by``, so that a large group is never in one task."""
     parts = frame.withColumn("_part", F.pmod(F.xxhash64(by), F.lit(PARTS)))
     ahead = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    before = parts.groupBy(group, "_part").count().select(group, "_part", F.coalesce(F.sum("count").over(ahead), F.lit(0)).alias("_before"))
-    within = Window.partitionBy(group, "_part").orderBy(by)
-    return parts.withColumn(name, F.row_number().over(within) - 1).join(before, [group, "_part"]).withColumn(name, F.col(name) + F.col("_before")).drop("_part", "_before")
+    sums = parts.groupBy(group, "_part").agg(F.sum(value).alias("_sum"))
+    before = sums.select(group, "_part", F.coalesce(F.sum("_sum").over(ahead), F.lit(0)).alias("_before"))
+    within = Window.partitionBy(group, "_part").orderBy(by).rowsBetween(Window.unboundedPreceding, -1)
+    summed = parts.withColumn(name, F.coalesce(F.sum(value).over(within), F.lit(0))).join(before, [group, "_part"])
+    return summed.withColumn(name, F.col(name) + F.col("_before")).drop("_part", "_before")
+
+
+def numbered(frame: DataFrame, group: str, by: str, name: str) -> DataFrame:
+    """Number the rows of each group without gaps from 0."""
+    return running_total(frame.withColumn("_one", F.lit(1)), group, by, "_one", name).drop("_one")
 
 
 def _quotas(total: int, shards: int) -> list[int]:
     return [total // shards + (shard < total % shards) for shard in range(shards)]
 
 
-def settle(kinds: list[tuple[int, int, int]], quotas: list[int]) -> list[tuple[int, int, int, int, int, int, int]]:
-    """Settle groups, given as label, size and number of such groups, in shards with the given quotas.
+def _moved(waiting: DataFrame, free: list[int]) -> DataFrame:
+    """Let each waiting group ask for a shard, and admit as many as the quotas allow.
 
-    Returns label and size, the first and last group by number, the first and
-    last document within each of these groups, and their shard.
+    Adds ``wish`` and ``taken``, the number of the group's documents that the
+    shard takes: all or none, unless no shard has room for the whole group.
+    """
+    options = []
+    for shard, room in enumerate(free):
+        fits = F.col("left") <= room
+        nearest = F.when(fits, F.col("votes")[shard]).otherwise(F.lit(room))
+        options.append(F.struct(fits.alias("fits"), nearest.alias("nearest"), F.pmod(F.col("link") + shard, F.lit(len(free))).alias("turn"), F.lit(shard).alias("shard")))
+    asking = waiting.withColumn("best", F.array_max(F.array(*options))).select("*", F.col("best.shard").alias("wish"), F.col("best.fits").alias("fits")).drop("best")
+    room = F.array(*map(F.lit, free))[F.col("wish")]
+    taken = F.when(F.col("ahead") + F.col("left") <= room, F.col("left")).when(~F.col("fits") & (F.col("ahead") == 0), room).otherwise(0)
+    return running_total(asking, "wish", "link", "left", "ahead").withColumn("taken", taken.cast("long")).drop("ahead", "fits")
+
+
+def settle(groups: DataFrame, quotas: list[int], folder: str) -> tuple[DataFrame, list[int]]:
+    """Move groups round by round until each has its place.
+
+    ``groups`` has ``link``, ``size``, the number ``n`` of documents and how
+    many of them start in each shard, as ``votes``. Returns for each part of a
+    group its ``first`` and ``last`` document by number and its shard as
+    ``settled``; and for each round the links it found cut, counted as
+    documents outside their group's best shard.
     """
-    room = list(quotas)
-    waiting = [(-size, label, size, 0, groups - 1) for label, size, groups in kinds]
-    heapq.heapify(waiting)
-    settled = []
-    while waiting:
-        left, label, size, first, last = heapq.heappop(waiting)
-        left = -left
-        fitting = [shard for shard, free in enumerate(room) if free >= left]
-        if fitting:
-            shard = label if room[label] >= left else min(fitting, key=room.__getitem__)
-            end, taken = min(last, first + room[shard] // left - 1), left
-        else:
-            shard = max(range(len(room)), key=room.__getitem__)
-            end, taken = first, room[shard]
-            heapq.heappush(waiting, (taken - left, label, size, first, first))
-        settled.append((label, size, first, end, size - left, size - left + taken - 1, shard))
-        room[shard] -= (end - first + 1) * taken
-        if end < last:
-            heapq.heappush(waiting, (-left, label, size, end + 1, last))
-    return settled
+    spark, free, cuts, rounds = groups.sparkSession, list(quotas), [], []
+    groups.withColumn("scale", F.floor(F.log2("n")).cast("int")).write.partitionBy("scale").parquet(f"{folder}/groups")
+    stored = spark.read.parquet(f"{folder}/groups") if groups.take(1) else None
+    scales = sorted((row[0] for row in stored.select("scale").distinct().collect()), reverse=True) if stored else []
+    for scale in scales:
+        waiting = stored.where(F.col("scale") == scale).drop("scale").select("*", F.col("n").alias("left"), F.lit(0).cast("long").alias("first"))
+        while waiting:
+            rounds.append(f"{folder}/round-{len(rounds)}")
+            _moved(waiting, free).write.parquet(rounds[-1])
+            moved = spark.read.parquet(rounds[-1])
+            still = F.count_if(F.col("taken") < F.col("left")).alias("still")
+            shards = moved.groupBy("wish").agg(F.sum("taken").alias("taken"), still, F.sum(F.col("n") - F.array_max("votes")).alias("cut")).collect()
+            for row in shards:
+                free[row["wish"]] -= row["taken"]
+            cuts.append(sum(row["cut"] for row in shards))
+            _log.info("round %d: %d links cut before it, %d groups still without a place", len(rounds), cuts[-1], sum(row["still"] for row in shards))
+            rest = moved.where("taken < left").withColumn("first", F.col("first") + F.col("taken")).withColumn("left", F.col("left") - F.col("taken"))
+            waiting = rest.drop("wish", "taken") if any(row["still"] for row in shards) else None
+    places = spark.read.parquet(*rounds).where("taken > 0") if rounds else spark.createDataFrame([], "link long, size long, n long, first long, taken long, wish int")
+    return places.select("link", "size", "n", "first", (F.col("first") + F.col("taken") - 1).alias("last"), F.col("wish").alias("settled")), cuts
 
 
 def _with_settled(facts: DataFrame, total: int, quotas: list[int], folder: str) -> DataFrame:
     """Add ``settled``, the shard of each document that has links."""
-    spark, shards = facts.sparkSession, len(quotas)
-    groups = facts.groupBy("link", "size").agg(F.count("*").alias("n")).where("n > 1")
-    groups = groups.withColumn("kind", F.col("n") * shards + F.pmod("link", F.lit(shards)))
-    groups.write.parquet(f"{folder}/groups")
-    groups = spark.read.schema(groups.schema).parquet(f"{folder}/groups")
-    # Different sizes add up to the number of documents at most, so there are few of them.
-    kinds = [(row["kind"] % shards, row["kind"] // shards, row["count"]) for row in groups.groupBy("kind").count().collect()]
-    places = [(size * shards + label, *place) for label, size, *place in settle(kinds, quotas)]
-    places = spark.createDataFrame(places, "kind long, first_group long, last_group long, first long, last long, settled int")
-    groups = numbered(groups, "kind", "link", "number").join(F.broadcast(places), "kind").where("number between first_group and last_group")
-    groups = groups.select("link", "size", "first", "last", "settled", ((F.col("n") * PARTS >= total) | (F.col("last") - F.col("first") + 1 < F.col("n"))).alias("large"))
-    groups.write.parquet(f"{folder}/settled")
-    groups = spark.read.schema(groups.schema).parquet(f"{folder}/settled")
+    spark, start = facts.sparkSession, F.pmod(F.xxhash64("doc_id"), F.lit(len(quotas)))
+    votes = F.array(*[F.count_if(start == shard) for shard in range(len(quotas))]).alias("votes")
+    groups = facts.groupBy("link", "size").agg(F.count("*").alias("n"), votes).where("n > 1")
+    groups, _ = settle(groups, quotas, folder)
+    split = F.col("last") - F.col("first") + 1 < F.col("n")
+    groups.select("link", "size", "first", "last", "settled", ((F.col("n") * PARTS >= total) | split).alias("large")).write.parquet(f"{folder}/settled")
+    groups = spark.read.parquet(f"{folder}/settled")
 
     # Large groups, of which there are few, are never brought together in one task.
     large = groups.where("large").drop("large")

@@ -296,14 +296,26 @@ def similar_sets(docs: DataFrame, width: int = SHINGLE, similarity: float = SIMI
     meeting = side(signed, "a").join(side(signed.drop("times"), "b"), "signature").where((F.col("doc_id_a") < F.col("doc_id_b")) & (F.col("leader_a") != F.col("leader_b")) & possible)
     enough = meeting.groupBy("doc_id_a", "doc_id_b").agg(F.sum("times").alias("times"), F.max(F.greatest("needed_a", "needed_b")).alias("needed")).where("times >= needed")
     rest = led.select("doc_id_a", "doc_id_b").union(enough.select("doc_id_a", "doc_id_b")).toDF("a", "b")
-    found = compared(rest).where("linked").select("a", "b").union(settled).union(copies.select(F.col("root").alias("a"), F.col("doc_id").alias("b")))
-    return sets.select("doc_id", "n_shingles").join(components(found), "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"))
+    # Only one document of each class takes part in the search; its copies follow it.
+    found = kept(components(compared(rest).where("linked").select("a", "b").union(settled)).toDF("own", "found"), "found")
+    classed = sets.select("doc_id", "n_shingles").join(copies, "doc_id", "left").withColumn("own", F.coalesce("root", "doc_id"))
+    return classed.join(found, "own", "left").select("doc_id", "n_shingles", F.coalesce("found", "own").alias("component_id"))
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The document with the smallest ``doc_id`` of each group, and all without links or ``doc_id``, with all their columns."""
-    copies = similar_sets(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near copies, and all documents that are linked with nothing, with all their columns.
+
+    The smallest ``doc_id`` of a group stays. A row without ``doc_id`` goes by
+    a hash of its text instead. Of rows that repeat both ``doc_id`` and text,
+    one stays; different texts under one ``doc_id`` stay or go together. Rows
+    without words always stay.
+    """
+    keyed = docs.withColumn("_key", F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")))
+    copies = similar_sets(keyed.select(F.col("_key").alias("doc_id"), "text")).where("doc_id <> component_id").select(F.col("doc_id").alias("_key")).distinct()
+    single = keyed.join(copies, "_key", "left_anti").withColumn("_text", F.xxhash64("text"))
+    repeated = keyed.where("text rlike '[^ \\t-\\r]'").groupBy("_key", F.xxhash64("text").alias("_text")).count().where("count > 1").drop("count")
+    once = single.join(repeated, ["_key", "_text"], "left_semi").dropDuplicates(["_key", "_text"])
+    return single.join(repeated, ["_key", "_text"], "left_anti").unionByName(once).select(docs.columns)
 
 
 def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
