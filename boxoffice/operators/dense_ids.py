@@ -61,13 +61,15 @@ def dense_ids(df: DataFrame, order: Sequence[Column], name: str, partitions: int
 
 
 def exclusive_prefix_sum(
-    df: DataFrame, id_col: str, value: str, name: str, max_id: int, block: int = BLOCK_SIZE
+    df: DataFrame, id_col: str, value: str, name: str, max_id: int, block: int = BLOCK_SIZE, below: int | None = None
 ) -> DataFrame:
     """Add ``name`` = sum of ``value`` over rows with a smaller ``id_col`` (ids are positive integers).
 
     Ids are grouped into fixed blocks; block totals get their own prefix sum
     (recursively, when there are many blocks), and each block finishes the
-    sum with a window over its own rows only.
+    sum with a window over its own rows only.  With ``below``, blocks whose
+    sum starts at or above it are dropped before that window and its shuffle;
+    ``value`` must not be negative then.
     """
     blk = F.floor((F.col(id_col) - 1) / block).cast("long")
     with_block = df.withColumn("__block", blk)
@@ -81,6 +83,8 @@ def exclusive_prefix_sum(
         offsets = exclusive_prefix_sum(shifted, "__block_id", "__total", "__offset", n_blocks, block).select(
             "__block", "__offset"
         )
+    if below is not None:
+        offsets = offsets.where(F.col("__offset") < below)
     within = Window.partitionBy("__block").orderBy(id_col).rowsBetween(Window.unboundedPreceding, -1)
     return (
         with_block.join(bounded_broadcast(offsets, n_blocks), "__block")

@@ -30,13 +30,16 @@ from boxoffice.plans.reports import weekly_sales
 from boxoffice.warehouse import Warehouse
 
 
-def complete_weeks(wh: Warehouse) -> DataFrame:
-    """``cinema_city``, ``age`` (0 for the newest week that has ended), ``newest`` and ``week_sales``, without gaps."""
+def complete_weeks(wh: Warehouse, dated: DataFrame | None = None) -> DataFrame:
+    """``cinema_city``, ``age`` (0 for the newest week that has ended), ``newest`` and ``week_sales``, without gaps.
+
+    The newest date is taken from ``dated`` where reading it there is cheaper than from the sales of ``wh``.
+    """
     weekly = weekly_sales(wh, keys=["cinema_city"]).select("cinema_city", "week_start", "week_sales")
     # The Monday after the newest week that has ended, less seven days.
     newest = F.date_sub(F.date_trunc("week", F.date_add(F.max("sale_date"), 1)).cast("date"), 7)
     # One row, so broadcasting it is bounded whatever the data size.
-    last = F.broadcast(wh.sales().agg(newest.alias("newest")))
+    last = F.broadcast((wh.sales() if dated is None else dated).agg(newest.alias("newest")))
     aged = weekly.join(last, F.col("week_start") <= F.col("newest")).withColumn("age", F.floor(F.datediff("newest", "week_start") / 7).cast("int"))
     sold = F.map_from_entries(F.collect_list(F.struct("age", F.coalesce(F.col("week_sales").cast("double"), F.lit(0.0)))))
     cities = aged.groupBy("cinema_city").agg(sold.alias("sold"), F.max("age").alias("oldest"), F.first("newest").alias("newest"))
@@ -63,7 +66,7 @@ def weekly_sales_forecast(
     """Projected sales per cinema city for each of the ``horizon`` weeks after the newest week that has ended."""
     wh = Warehouse.open(spark, source)
     once = wh.with_tables(fact_ticket_sales=each_ticket_once(wh.fact, "date_key", "showing_key", "ticket_price"))
-    fits = fit_trends(complete_weeks(once), level_weeks, trend_weeks)
+    fits = fit_trends(complete_weeks(once, wh.sales()), level_weeks, trend_weeks)
     future = fits.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"))
     trend = F.coalesce(F.col("slope"), F.lit(0.0)) * (F.col("step") + F.col("level_age"))
     projected = F.greatest(F.lit(0.0), F.col("level") + trend)

@@ -254,7 +254,7 @@ def draw_transactions(wh: Warehouse, n_rows: int, seed: int = DEFAULT_SEED) -> D
     spark = wh.spark
     tx = "transaction_id"
     candidates = _ids(spark, n_rows, tx).withColumn("size", R.integer_between(seed, "tx:size", 1, 6, tx).cast("int"))
-    with_offset = exclusive_prefix_sum(candidates, tx, "size", "offset", max_id=n_rows)
+    with_offset = exclusive_prefix_sum(candidates, tx, "size", "offset", max_id=n_rows, below=n_rows)
     kept = with_offset.where(F.col("offset") < n_rows).withColumn(
         "kept_size", F.least(F.col("size"), F.lit(n_rows) - F.col("offset")).cast("int")
     )
