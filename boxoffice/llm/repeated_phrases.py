@@ -3,9 +3,9 @@
 1. Every window of ``width`` words belongs to one segment around a sampled
    anchor (:func:`~boxoffice.llm.symbols.anchored_segments`); segments meet in
    shards by the anchor's hash, so all places of a window meet in one shard.
-2. Each shard confirms which windows recur, joins neighbouring ones into
-   passages and compiles an Aho-Corasick automaton of them over word numbers.
-3. The shard's segments stream through the automaton, which locates every
+2. Each shard confirms which passages recur and compiles one copy of each into
+   an Aho-Corasick automaton over word numbers.
+3. All segments of the shard stream through the automaton, which locates every
    occurrence; the word ranges found are gathered per document and cut out.
 
 All windows are judged on the input. A passage repeated within one document
@@ -54,15 +54,45 @@ def _segments(width: int, gram: int, buckets: int, crowded: np.ndarray):
     return cut
 
 
-def _recurring(codes: np.ndarray, offsets: np.ndarray, width: int) -> np.ndarray:
-    """Whether the window at each position has the words of another window."""
-    hashes = symbols.rolling_hashes(codes, width)
+def recurring_passages(codes: np.ndarray, offsets: np.ndarray, copies: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where one copy of each recurring passage starts and stops; ``copies`` tells how often each text counts.
+
+    A passage goes on from one recurring window to the next only if all copies
+    of both do. It ends where copies part ways, so every recurring window lies
+    in a passage that stands there whole.
+    """
     windows = np.flatnonzero(symbols.inside(offsets, width, len(codes)))
-    order = windows[np.argsort(hashes[windows])]
-    same = hashes[order[1:]] == hashes[order[:-1]]
-    found = np.zeros(len(codes) + 1, bool)
-    found[order[1:][same]] = found[order[:-1][same]] = True
-    return found
+    rows = np.searchsorted(offsets, windows, "right") - 1
+    kinds = np.unique(symbols.rolling_hashes(codes, width)[windows], return_inverse=True)[1]
+    recurs = np.bincount(kinds, copies[rows])[kinds] > 1 if len(kinds) else np.zeros(0, bool)
+    if not recurs.any():
+        return (np.zeros(0, np.int64),) * 2
+    windows, rows, kinds = windows[recurs], rows[recurs], np.unique(kinds[recurs], return_inverse=True)[1]
+    order = np.argsort(kinds, kind="stable")
+    first = np.flatnonzero(np.diff(kinds[order], prepend=-1))
+
+    def only(neighbours: np.ndarray) -> np.ndarray:
+        """For each kind of window, the kind that all its copies have beside them, or -1."""
+        least = np.minimum.reduceat(neighbours[order], first)
+        return np.where(least == np.maximum.reduceat(neighbours[order], first), least, -1)
+
+    beside = (windows[1:] == windows[:-1] + 1) & (rows[1:] == rows[:-1])
+    following = only(np.append(np.where(beside, kinds[1:], -1), -1))
+    preceding = only(np.append(-1, np.where(beside, kinds[:-1], -1)))
+    goes_on = (following >= 0) & (preceding[following] == np.arange(len(first)))
+    opens = np.ones(len(first), bool)
+    opens[following[goes_on]] = False
+    begins, breaks = order[first[opens]], np.flatnonzero(~goes_on[kinds])
+    return windows[begins], windows[breaks[np.searchsorted(breaks, begins)]] + width
+
+
+def compiled(codes: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> ahocorasick.Automaton:
+    """An automaton that finds the given passages in sequences of word numbers."""
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH, ahocorasick.KEY_SEQUENCE)
+    for start, stop in zip(starts.tolist(), stops.tolist()):
+        automaton.add_word(tuple(codes[start:stop].tolist()))
+    automaton.make_automaton()
+    return automaton
 
 
 def _occurrences(automaton: ahocorasick.Automaton, words: tuple[int, ...]) -> list[tuple[int, int]]:
@@ -79,7 +109,7 @@ def _occurrences(automaton: ahocorasick.Automaton, words: tuple[int, ...]) -> li
 def _located(width: int, buckets: int):
     def locate(group: pa.Table) -> pa.Table:
         records = unpacked(group)
-        # Copies of a segment are kept and searched once; all their windows recur.
+        # Copies of a segment are kept and searched once.
         held = records["passage"].combine_chunks().dictionary_encode()
         copy_of = held.indices.to_numpy()
         copies = np.bincount(copy_of, minlength=len(held.dictionary))
@@ -88,22 +118,13 @@ def _located(width: int, buckets: int):
         del records, held
         starts, ends, first_words = symbols.word_bounds(data, offsets)
         codes = symbols.word_hashes(data, starts, ends)
-        found = _recurring(codes, first_words, width)
-        windows = np.flatnonzero(symbols.inside(first_words, width, len(codes)))
-        found[windows[copies[np.searchsorted(first_words, windows, "right") - 1] > 1]] = True
+        opens, closes = recurring_passages(codes, first_words, copies, width)
         located: list[list[tuple[int, int]]] = [[] for _ in copies]
-        if found.any():
-            # Neighbouring recurring windows form one passage; no window starts in a segment's last words, so runs end there.
-            edges = np.diff(found.astype(np.int8), prepend=0)
-            opens, closes = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1) + width - 1
-            _, kept = np.unique(symbols.span_hashes(codes, opens, closes), return_index=True)
+        if len(opens):
             numbers = np.unique(codes, return_inverse=True)[1].astype(np.int32)
-            automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH, ahocorasick.KEY_SEQUENCE)
-            for start, stop in zip(opens[kept].tolist(), closes[kept].tolist()):
-                automaton.add_word(tuple(numbers[start:stop].tolist()))
-            automaton.make_automaton()
-            for row in np.unique(np.searchsorted(first_words, np.flatnonzero(found), "right") - 1).tolist():
-                located[row] = _occurrences(automaton, tuple(numbers[first_words[row] : first_words[row + 1]].tolist()))
+            automaton = compiled(numbers, opens, closes)
+            for row, (start, stop) in enumerate(zip(first_words[:-1].tolist(), first_words[1:].tolist())):
+                located[row] = _occurrences(automaton, tuple(numbers[start:stop].tolist()))
         counts = np.array([len(x) for x in located], np.int64)
         spans = np.array([x for ranges in located for x in ranges], np.int64).reshape(-1, 2)
         spans = spans[symbols.ragged((np.cumsum(counts) - counts)[copy_of], counts[copy_of])]

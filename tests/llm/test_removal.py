@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from boxoffice.llm import crowds, repeated_phrases, suffix_dedup
@@ -52,6 +53,33 @@ def test_recurring_phrases(docs, texts, most_places):
         assert (got[key].n_words, got[key].n_removed) == (len(own), len(gone))
 
 
+def test_only_the_automaton_locates_phrases(docs, monkeypatch):
+    compiled = repeated_phrases.compiled
+    monkeypatch.setattr(repeated_phrases, "compiled", lambda codes, starts, stops: compiled(codes.max() + np.ones(1, int), np.zeros(1, int), np.ones(1, int)))
+    assert {r.n_removed for r in remove_recurring_phrases(docs).collect()} == {0}
+
+
+@pytest.mark.parametrize("width", [1, 2, 4])
+def test_one_copy_of_each_passage_finds_all_windows(width):
+    draw = random.Random(width)
+    for _ in range(300):
+        texts = [[draw.randrange(4) for _ in range(draw.randrange(12))] for _ in range(draw.randrange(1, 5))]
+        copies = [draw.choice([1, 1, 1, 2]) for _ in texts]
+        windows = Counter()
+        for text, times in zip(texts, copies):
+            for i in range(len(text) - width + 1):
+                windows[tuple(text[i : i + width])] += times
+        codes = np.array([x for text in texts for x in text], np.int64)
+        starts, stops = repeated_phrases.recurring_passages(codes.astype(np.uint64), np.cumsum([0, *map(len, texts)]), np.array(copies), width)
+        passages = [tuple(codes[a:b].tolist()) for a, b in zip(starts, stops)]
+        held = [passage[i : i + width] for passage in passages for i in range(len(passage) - width + 1)]
+        assert sorted(held) == sorted(window for window, times in windows.items() if times > 1)
+        for text in texts:
+            gone = {j for i in range(len(text) - width + 1) if windows[tuple(text[i : i + width])] > 1 for j in range(i, i + width)}
+            found = {j for p in passages for i in range(len(text) - len(p) + 1) if tuple(text[i : i + len(p)]) == p for j in range(i, i + len(p))}
+            assert found == gone
+
+
 def test_repeated_bytes(docs, texts, most_places):
     seen, got = set(), {r.doc_id: r for r in remove_repeated_bytes(docs).collect()}
     for key in sorted(texts):
