@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,6 +32,14 @@ from boxoffice.workspace import new_folder, read_if_present
 LOAD_COLUMNS = S.FACT_LOAD.fieldNames()
 BATCH_COLUMN = "load_batch"
 
+# Appended feed lines lie in this many folders, dealt by file name, so that an append reads only those of its own files.
+FILE_GROUPS = 1024
+GROUP_COLUMN = "file_group"
+APPENDED = T.StructType(
+    [S.TICKET_FEED["file_name"], S.TICKET_FEED["line_no"], T.StructField("accepted", T.BooleanType()), *S.FACT_LOAD.fields]
+    + [T.StructField(BATCH_COLUMN, T.IntegerType()), T.StructField(GROUP_COLUMN, T.IntegerType())]
+)
+
 
 class FeedRejected(RuntimeError):
     """Raised by the all-or-nothing load when any feed line is invalid."""
@@ -90,31 +98,42 @@ def column_defaults(spark: SparkSession, source) -> DataFrame:
     return insert_columns(wh.fact, "fact_load", listed)
 
 
-def appended_lines(spark: SparkSession, target: str) -> DataFrame | None:
-    """The newest state of every feed line appended to ``target``, rejected ones included; None before the first append."""
-    written = read_if_present(spark, target)
-    if written is None:
-        return None
+def file_group() -> Column:
+    """The folder for the lines of a feed file."""
+    return F.pmod(F.xxhash64("file_name"), F.lit(FILE_GROUPS)).cast("int")
+
+
+def newest_lines(written: DataFrame) -> DataFrame:
+    """The newest state of every appended feed line."""
     state = F.max_by(F.struct("accepted", *LOAD_COLUMNS), BATCH_COLUMN).alias("state")
     return written.groupBy("file_name", "line_no").agg(state).select("file_name", "line_no", "state.*")
 
 
+def appended_lines(spark: SparkSession, target: str) -> DataFrame | None:
+    """The newest state of every feed line appended to ``target``, rejected ones included; None before the first append."""
+    written = read_if_present(spark, target, APPENDED)
+    return None if written is None else newest_lines(written)
+
+
 def append_feed(spark: SparkSession, feed_lines: DataFrame, target: str) -> None:
     """Append the feed lines that ``target`` lacks or holds in another state.
 
     A line is known by its file and number.  A rerun finds nothing new, later
     lines of a file are added, and a corrected line takes the place of the old
     one, also when the correction makes it invalid.  Files already written are
-    never touched.
+    never touched, and only folders that hold lines of the feed's files are read.
     """
     columns = ["file_name", "line_no", "accepted", *LOAD_COLUMNS]
-    lines, known, batch = feed.parse_feed(feed_lines).select(*columns), appended_lines(spark, target), 0
-    if known is not None:
-        batch = spark.read.parquet(target).agg(F.max(BATCH_COLUMN)).first()[0]
-        batch = 0 if batch is None else batch + 1
+    lines, written, batch = feed.parse_feed(feed_lines).select(*columns), read_if_present(spark, target, APPENDED), 0
+    if written is not None:
+        groups = [row[0] for row in feed_lines.select(file_group()).distinct().collect()]  # at most FILE_GROUPS numbers
+        written = written.where(F.col(GROUP_COLUMN).isin(groups))
+        newest, known = written.agg(F.max(BATCH_COLUMN)).first()[0], newest_lines(written)
+        batch = 0 if newest is None else newest + 1
         same = [lines[name].eqNullSafe(known[name]) for name in columns]
         lines = lines.join(known, same, "left_anti")
-    lines.withColumn(BATCH_COLUMN, F.lit(batch)).write.mode("append").parquet(target)
+    stored = lines.withColumn(BATCH_COLUMN, F.lit(batch)).withColumn(GROUP_COLUMN, file_group())
+    stored.write.mode("append").partitionBy(GROUP_COLUMN).parquet(target)
 
 
 def table_append(spark: SparkSession, source, target: str | None = None) -> DataFrame:

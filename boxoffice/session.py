@@ -7,6 +7,8 @@ Settings that matter at scale:
 - skew-join handling splits a partition that is several times the median
   (a hot showing or the walk-in customer) across tasks;
 - streaming state is kept in RocksDB on local disk, not in executor memory;
+- checkpointed copies, such as those that fix row numbers, are deleted once
+  no DataFrame needs them;
 - timestamps are read and written in UTC;
 - ``shuffle_partitions`` should be sized so that a shuffle partition is
   roughly 128-256 MB at the target data size; adaptive execution only
@@ -39,6 +41,7 @@ def build_session(
         "spark.sql.parquet.filterPushdown": "true",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
         "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.ui.enabled": "false",
     }
     if checkpoint_dir:

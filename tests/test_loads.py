@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 from decimal import Decimal
 
@@ -164,6 +165,27 @@ def test_appends_add_lines_and_corrections_replace_them(spark, scratch_dir):
     assert held() == [12, 13, 14, 90]
 
 
+def test_an_append_reads_only_the_folders_of_its_files(spark, scratch_dir):
+    # Ticket lines made up for this test; the stored lines of the first file are made unreadable on purpose.
+    target = os.path.join(scratch_dir, "fact")
+    L.append_feed(spark, _numbered(spark, 1, [GOOD], "monday.tsv"), target)
+    [stored] = glob.glob(f"{target}/{L.GROUP_COLUMN}=*/*.parquet")
+    with open(stored, "w", encoding="utf-8") as out:
+        out.write("not Parquet")
+    for _ in range(2):
+        L.append_feed(spark, _numbered(spark, 1, [GOOD], "tuesday.tsv"), target)
+    assert len(glob.glob(f"{target}/{L.GROUP_COLUMN}=*/*.parquet")) == 2
+
+
+def test_an_empty_feed_appends_nothing(spark, scratch_dir):
+    target = os.path.join(scratch_dir, "fact")
+    for _ in range(2):
+        L.append_feed(spark, _numbered(spark, 1, [GOOD]).limit(0), target)
+        assert L.appended_lines(spark, target).count() == 0
+    L.append_feed(spark, _numbered(spark, 1, [GOOD]), target)
+    assert L.appended_lines(spark, target).count() == 1
+
+
 @pytest.mark.parametrize("place", [0, 8, 9])
 def test_carriage_return_in_a_field_is_rejected(spark, place):
     fields = GOOD.split("\t")
