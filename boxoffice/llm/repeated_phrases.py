@@ -123,8 +123,11 @@ def _located(width: int, buckets: int):
         if len(opens):
             numbers = np.unique(codes, return_inverse=True)[1].astype(np.int32)
             automaton = compiled(numbers, opens, closes)
-            for row, (start, stop) in enumerate(zip(first_words[:-1].tolist(), first_words[1:].tolist())):
-                located[row] = _occurrences(automaton, tuple(numbers[start:stop].tolist()))
+            # A segment without the first words of any passage holds none, which spares it the automaton.
+            beginnings = symbols.rolling_hashes(codes, min(width, ANCHOR_WORDS))
+            begun = np.flatnonzero(np.isin(beginnings, beginnings[opens]))
+            for row in np.unique(np.searchsorted(first_words, begun, "right") - 1).tolist():
+                located[row] = _occurrences(automaton, tuple(numbers[first_words[row] : first_words[row + 1]].tolist()))
         counts = np.array([len(x) for x in located], np.int64)
         spans = np.array([x for ranges in located for x in ranges], np.int64).reshape(-1, 2)
         spans = spans[symbols.ragged((np.cumsum(counts) - counts)[copy_of], counts[copy_of])]
