@@ -4,8 +4,11 @@ The rules find e-mail addresses, IPv4 addresses, card numbers and phone
 numbers in their usual forms. The field scores whole candidate spans, by what
 they are made of and what stands around them, and picks boundaries and kinds
 jointly; spans have at most ``MOST_PIECES`` pieces. It learns from the rules'
-findings in a bounded sample and adds spans that look like them. What the
-rules find always stays.
+findings in a bounded sample, each also rewritten in a form that the rules
+miss: addresses with "at" and "dot" spelt out, phone numbers without a plus
+sign, card numbers and IP addresses with other separators. Dates, amounts and
+numbers that fail a check teach it what to leave alone. What the rules find
+always stays.
 """
 
 from __future__ import annotations
@@ -23,6 +26,7 @@ from pyspark.sql import functions as F
 from boxoffice.llm import symbols
 
 KINDS = ("email", "ip", "card", "phone")
+PROPERTIES = 23
 MOST_PIECES = 12
 SAMPLE_DOCUMENTS = 2000
 SAMPLE_REGIONS = 1500
@@ -33,7 +37,16 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_PIECE = re.compile(r"[0-9]+|[A-Za-z]+|.", re.DOTALL)
+#: A spelt-out or bracketed sign counts as one piece, and as the sign itself.
+_PIECE = re.compile(r" ?[\[({] ?(at|dot|[@.]) ?[\])}] ?| (at|dot) (?=[A-Za-z0-9])|[0-9]+|[A-Za-z]+|.", re.DOTALL | re.IGNORECASE)
+_SIGNS = {"at": "@", "dot": "."}
+#: Endings of spelt-out addresses: common domains without those that are English words.
+_ADDRESS = re.compile(r"[a-z0-9._%+-]+@([a-z0-9-]+\.)+(com|org|net|edu|gov|info|example|test|io|dev|uk|de|fr|es|nl|eu|pl|ch|se|jp|cn|br|ca|au)", re.IGNORECASE)
+_GROUPS = re.compile(r"(\+|00)?\(?[0-9]{1,4}\)?([ ./-]{1,2}\(?[0-9]{2,4}\)?){2,5}")
+_DATE = re.compile(r"[0-9]{4}([ ./-])[0-9]{1,2}\1[0-9]{1,2}|[0-9]{1,2}([ ./-])[0-9]{1,2}\2[0-9]{4}|[0-9]{4}([ /-][0-9]{4})+")
+_AMOUNT = re.compile(r"[0-9]{1,3}([ .,][0-9]{3})+")
+_FOURS = re.compile(r"[0-9]{4}([^0-9]{1,3}[0-9]{4}){3}")
+_DOTTED = re.compile(r"[0-9]{1,3}(\.[0-9]{1,3}){3}")
 _TRIGGER = np.zeros(256, np.int64)
 _TRIGGER[[*range(48, 58), 64]] = 1
 
@@ -74,13 +87,15 @@ def rule_spans(text: str) -> list[Span]:
 
 @lru_cache(maxsize=100_000)
 def span_features(span: str, before: str, after: str) -> tuple[int, ...]:
-    """Which of the 16 properties the whole span has; ``before`` and ``after`` are the characters around it."""
+    """Which of the ``PROPERTIES`` the whole span has; ``before`` and ``after`` are the characters around it."""
     digits = _digits(span)
     n, letters = len(digits), any(c.isalpha() for c in span)
     holds = (
         True, n < 4, 4 <= n < 8, 8 <= n < 12, 12 <= n < 16, 16 <= n < 20, n >= 20, letters, "@" in span, span[0] == "+",
         span.count(".") == 3 and not letters and _octets_or_none(span), 16 <= n < 20 and luhn(digits),
         before.isalnum() or after.isalnum(), before in ("+", "@", ".", "-") or after == "@", "@" in span and "." in span.partition("@")[2], " " in span,
+        8 <= n <= 15 and not _DOTTED.fullmatch(span) and bool(_GROUPS.fullmatch(span)), bool(_DATE.fullmatch(span)), bool(_AMOUNT.fullmatch(span)),
+        bool(_ADDRESS.fullmatch(span)), bool(_FOURS.fullmatch(span)) and luhn(digits), bool(_DOTTED.fullmatch(span)), after in tuple("-./") or before in tuple("(/"),
     )
     return tuple(i for i, x in enumerate(holds) if x)
 
@@ -91,15 +106,25 @@ def _octets_or_none(span: str) -> bool:
 
 def candidates(text: str) -> tuple[list[int], list[tuple[int, int, tuple[int, ...]]]]:
     """Where the region's pieces begin, and the candidate spans as first piece, piece after the last, and features."""
-    edges = [m.start() for m in _PIECE.finditer(text)] + [len(text)]
+    found_pieces = list(_PIECE.finditer(text))
+    edges = [m.start() for m in found_pieces] + [len(text)]
+    signs = [m[1] or m[2] for m in found_pieces]
+    pieces = [_SIGNS.get(sign.lower(), sign) if sign else m[0] for m, sign in zip(found_pieces, signs)]
+    # What stands beside a span; a spelt-out sign shows that an address goes on.
+    before = ["", *(piece[-1] for piece in pieces)]
+    after = [*("@" if sign else piece[0] for piece, sign in zip(pieces, signs)), ""]
     found = []
-    for i in range(len(edges) - 1):
-        if not (text[edges[i]].isalnum() or text[edges[i]] in "+("):
+    for i, first in enumerate(pieces):
+        if signs[i] or not (first.isalnum() or first in "+("):
             continue
-        for j in range(i + 1, min(i + MOST_PIECES, len(edges) - 1) + 1):
-            span = text[edges[i] : edges[j]]
-            if text[edges[j] - 1].isalnum() and len(span) <= 80 and ("@" in span or sum(c.isdigit() for c in span) >= 4 and not any(c.isalpha() for c in span)):
-                found.append((i, j, span_features(span, text[edges[i] - 1 : edges[i]] if i else "", text[edges[j] : edges[j] + 1])))
+        for j in range(i + 1, min(i + MOST_PIECES, len(pieces)) + 1):
+            if signs[j - 1] or not pieces[j - 1].isalnum():
+                continue
+            span = "".join(pieces[i:j])
+            if "@" in span or sum(c.isdigit() for c in span) >= 4 and not any(c.isalpha() for c in span):
+                # Only short spans recur often enough to be worth remembering.
+                features = span_features if len(span) <= 80 else span_features.__wrapped__
+                found.append((i, j, features(span, before[i], after[j])))
     return edges, found
 
 
@@ -130,17 +155,44 @@ def best_spans(text: str, weights: np.ndarray) -> list[Span]:
     return spans
 
 
+def _rewritten(kind: int, span: str, turn: int) -> tuple[str, str]:
+    """The span in a form that the rules miss, and one like it that is no personal data; ``turn`` picks among the forms."""
+    digits, year, day = _digits(span), 1950 + turn % 90, 1 + turn % 28
+    if kind == 0:
+        at, dot = ((" at ", " dot "), (" (at) ", " (dot) "), ("[at]", "[dot]"))[turn % 3]
+        name, _, domain = span.partition("@")
+        return f"{name}{at}{domain.replace('.', dot)}", f"{name}{at}the dot on"
+    if kind == 1:
+        return span.replace(".", ("[.]", "(.)")[turn % 2]), f"{span.rpartition('.')[0]}.{300 + turn % 600}"
+    if kind == 2:
+        mark, wrong = "./_"[turn % 3], digits[:-1] + str((int(digits[-1]) + 1 + turn % 9) % 10)
+        return tuple(mark.join(x[i : i + 4] for i in range(0, len(x), 4)) for x in (digits, wrong))
+    plain = (f"{year}-{1 + turn % 12:02}-{day:02}", f"{day:02}.{1 + turn % 12:02}.{year}", f"{year}-{year + turn % 9}", f"{day} {digits[-6:-3]} {digits[-3:]}", digits)
+    return (span[1:], f"00{span[1:]}", re.sub("[^0-9]+", "/", span[1:]), re.sub("[^0-9]+", ".", span[1:]), re.sub("[^0-9]+", "-", span[1:]))[turn % 5], plain[turn // 5 % 5]
+
+
+def examples(regions: list[str]) -> Iterator[tuple[str, list[Span]]]:
+    """Each region with the rules' findings, and for each finding a rewritten copy beside a harmless one."""
+    for turn, text in enumerate(regions):
+        found = rule_spans(text)
+        yield text, found
+        for kind, start, stop in found:
+            other, harmless = _rewritten(kind, text[start:stop], turn)
+            yield f"{text[:start]}{other}", [(kind, start, start + len(other))]
+            yield harmless, []
+
+
 def fit(regions: list[str], rounds: int = 12, rate: float = 0.5) -> np.ndarray:
-    """Weights of the properties for each kind, by gradient steps on the likelihood of the rules' findings."""
-    weights = np.zeros((len(KINDS), 16))
+    """Weights of the properties for each kind, by gradient steps on the likelihood of the :func:`examples`."""
+    weights = np.zeros((len(KINDS), PROPERTIES))
     weights[:, 0] = -2.0
     prepared = []
-    for text in regions:
+    for text, spans in examples(regions):
         edges, found = candidates(text)
         place = {edge: i for i, edge in enumerate(edges)}
-        truth = {(place.get(a), place.get(b)): kind for kind, a, b in rule_spans(text)}
+        truth = {(place.get(a), place.get(b)): kind for kind, a, b in spans}
         if found:
-            table = np.zeros((len(found), 16))
+            table = np.zeros((len(found), PROPERTIES))
             for row, (*_, features) in enumerate(found):
                 table[row, list(features)] = 1
             prepared.append((len(edges), [(i, j) for i, j, _ in found], table, [truth.get((i, j)) for i, j, _ in found]))
@@ -171,12 +223,28 @@ def _log_sum(values: list[float]) -> float:
     return top + math.log(sum(math.exp(v - top) for v in values))
 
 
+def _spelt_dots(data: np.ndarray) -> np.ndarray:
+    """Where "dot" stands as a word of its own."""
+    if len(data) < 3:
+        return np.zeros(0, np.int64)
+    letters = data & 0xDF
+    at = np.flatnonzero((letters[:-2] == ord("D")) & (letters[1:-1] == ord("O")) & (letters[2:] == ord("T")))
+    around = np.pad(letters, 1)
+    return at[~(((around[at] >= 65) & (around[at] <= 90)) | ((around[at + 4] >= 65) & (around[at + 4] <= 90)))]
+
+
 def _regions(texts: pa.Array) -> Iterator[tuple[int, list[tuple[int, int]]]]:
-    """Texts that hold a digit or an @, with the stretches of words that do, one space apart; in characters."""
+    """Texts that hold a digit, an @ or a spelt-out dot, with the stretches of words around these, one space apart; in characters."""
     data, offsets = symbols.joined(texts)
     starts, ends, first_words = symbols.word_bounds(data, offsets)
     held = np.concatenate([[0], np.cumsum(_TRIGGER[data])])
     words = np.flatnonzero(held[ends] > held[starts]) if len(starts) else starts
+    dots = np.searchsorted(starts, _spelt_dots(data), "right") - 1
+    if len(dots):
+        # An address can begin three words before its dot and end one word after it.
+        text_of = np.searchsorted(first_words, dots, "right") - 1
+        near = dots[:, None] + np.arange(-3, 2)
+        words = np.union1d(words, near[(near >= first_words[text_of][:, None]) & (near < first_words[text_of + 1][:, None])])
     owners = np.searchsorted(first_words, words, "right") - 1
     characters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
     begin = (characters[starts[words]] - characters[offsets[owners]]).tolist()
@@ -235,7 +303,7 @@ def train(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS, regions: int = SAM
 
     Stretches of more than ``longest`` characters are left out.
     """
-    with_digits = F.col("text").rlike("[0-9]{4}|@")
+    with_digits = F.col("text").rlike("[0-9]{4}|@|[0-9][.][0-9]+[.][0-9]")
     texts = docs.select(F.xxhash64("doc_id", "text").alias("draw"), "text")
     # The draws alone decide where the sample ends; its texts stay in their tasks.
     last = texts.where(with_digits).select("draw").orderBy("draw").limit(documents).agg(F.max("draw")).first()[0]
