@@ -45,6 +45,8 @@ SHINGLE = 5
 SIMILARITY = 0.8
 SUBSET_SIZE = 64
 BUCKET_BYTES = 4 << 20
+#: A task sends its records on once it holds this much; sorting and packing take several times as much.
+HELD_BYTES = 12 << 20
 
 
 def shingle_sets(texts: pa.Array, width: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
@@ -141,7 +143,7 @@ def _fingerprints(width: int):
 
 def _packed_signatures(width: int, similarity: float, buckets: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer = Packer(buckets)
+        packer = Packer(buckets, HELD_BYTES)
         for batch in symbols.text_slices(batches):
             features, firsts = shingle_sets(batch.column("text"), width)
             values, owners, needed = signatures(features, firsts, similarity)
@@ -188,7 +190,7 @@ def _features(width: int):
 
 def _packed_features(buckets: int):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer = Packer(buckets)
+        packer = Packer(buckets, HELD_BYTES)
         for batch in batches:
             for doc_id, features in zip(batch["doc_id"].to_pylist(), batch["features"]):
                 values = np.frombuffer(features.as_buffer(), np.uint64)
