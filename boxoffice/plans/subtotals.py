@@ -1,9 +1,10 @@
 """Sales by year, city, genre and channel type with every subtotal, as the source of pivot reports.
 
 The fact is read once. Tickets and sales add up, but customers don't: one who
-bought in two cities is one buyer of the whole. So buyers travel as bitmaps,
-one bit for each customer in blocks of 32,768, which Spark unites for every
-subtotal exactly and without shuffling a row for each customer and subtotal.
+bought in two cities is one buyer of the whole. So all subtotals are first
+taken for each customer, in parts that hold whole customers, and then added
+up, each customer counting once. The number of parts follows the number of
+tickets, so the memory that a part needs does not grow with the warehouse.
 """
 
 from __future__ import annotations
@@ -19,6 +20,10 @@ from boxoffice.plans.segments import WALK_IN_GUEST
 from boxoffice.warehouse import Warehouse
 
 LABELS = ("year_num", "cinema_city", "genre_name", "channel_type")
+SUBSETS = [subset for size in range(len(LABELS) + 1) for subset in combinations(LABELS, size)]
+
+#: Tickets whose customers one task takes at a time, on average.
+TICKETS_IN_A_PART = 250_000
 
 
 def sales_subtotals(spark: SparkSession, source) -> DataFrame:
@@ -32,20 +37,23 @@ def sales_subtotals(spark: SparkSession, source) -> DataFrame:
     rows = wh.sales().select("year_num", "showing_key", "channel_key", "customer_key", "ticket_price")
     rows = rows.join(dimension(wh, "dim_showing", "showing_key", "cinema_city", "genre_name"), "showing_key")
     rows = rows.join(dimension(wh, "dim_channel", "channel_key", "channel_type"), "channel_key")
-    position = F.when(F.col("customer_key") != WALK_IN_GUEST, F.bitmap_bit_position("customer_key"))
-    finest = rows.groupBy(*LABELS, F.bitmap_bucket_number("customer_key").alias("block")).agg(
-        F.count(F.lit(1)).alias("tickets"), F.sum("ticket_price").alias("sales"), F.bitmap_construct_agg(position).alias("buyers")
-    )
-    subsets = [subset for size in range(len(LABELS) + 1) for subset in combinations(LABELS, size)]
-    columns = [F.col(name) for name in (*LABELS, "block")]
-    grouped = finest.groupingSets([[F.col(name) for name in (*subset, "block")] for subset in subsets], *columns)
-    blocks = grouped.agg(
-        F.concat_ws(",", *[F.when(F.grouping(name) == 0, F.lit(name)) for name in LABELS]).alias("grouped_by"),
-        F.sum("tickets").alias("tickets"), F.sum("sales").alias("sales"), F.bitmap_count(F.bitmap_or_agg("buyers")).alias("buyers"),
-    )
-    return blocks.groupBy("grouped_by", *LABELS).agg(
-        F.sum("tickets").alias("tickets"), F.sum("sales").cast("decimal(18,2)").alias("sales"), F.sum("buyers").alias("buyers")
+    cents = (F.sum("ticket_price") * 100).cast("long").alias("cents")
+    finest = rows.groupBy("customer_key", *LABELS).agg(F.count(F.lit(1)).alias("tickets"), cents)
+    whole = finest.repartition(1 + wh.fact.count() // TICKETS_IN_A_PART, "customer_key")
+    # Of each row one for every subset, without the labels outside it.
+    copies = [
+        F.struct(F.lit(number).alias("subset"), *[(F.col(name) if name in subset else F.lit(None).cast(rows.schema[name].dataType)).alias(name) for name in LABELS])
+        for number, subset in enumerate(SUBSETS)
+    ]
+    copied = whole.select("customer_key", "tickets", "cents", F.inline(F.array(*copies)))
+    of_customers = copied.groupBy("customer_key", "subset", *LABELS).agg(F.sum("tickets").alias("tickets"), F.sum("cents").alias("cents"))
+    totals = of_customers.groupBy("subset", *LABELS).agg(
+        F.sum("tickets").alias("tickets"),
+        (F.sum("cents").cast("decimal(20,0)") / 100).cast("decimal(18,2)").alias("sales"),
+        F.count_if(F.col("customer_key") != WALK_IN_GUEST).alias("buyers"),
     )
+    names = F.array(*[F.lit(",".join(subset)) for subset in SUBSETS])
+    return totals.select(names[F.col("subset")].alias("grouped_by"), *LABELS, "tickets", "sales", "buyers")
 
 
 SALES_SUBTOTALS_SQL = f"""

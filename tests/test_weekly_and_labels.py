@@ -112,3 +112,19 @@ def test_days_without_sales_are_low(spark):
     source["dim_showing"] = source["dim_showing"].withColumn("cinema_city", F.lit(None).cast("string"))
     found = charts.unusual_sales_days(spark, source).orderBy("sale_date").collect()
     assert [(r.sale_date, r.day_sales, r.usual_sales, r.direction) for r in found] == [(days[65], 0, 10, "low"), (days[69], 100, 10, "high")]
+
+
+def test_subtotals_take_customers_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(subtotals, "TICKETS_IN_A_PART", 2)
+    far = 10**15
+    tables = sales(spark, [(2, 20200101, 0, 1.5), (2, 20200102, 1, 2.0), (far, 20200101, 0, 3.0), (far, 20210101, 0, None), (1, 20200101, 2, 4.0), (1, 20200101, 2, 4.0)])
+    tables["fact_ticket_sales"] = tables["fact_ticket_sales"].withColumn("channel_key", F.lit(1))
+    tables["dim_showing"] = spark.createDataFrame([(0, "X", "Drama"), (1, "Y", None), (2, None, "Drama")], "showing_key long, cinema_city string, genre_name string")
+    tables["dim_channel"] = spark.createDataFrame([(1, "ONLINE")], "channel_key long, channel_type string")
+    result = subtotals.sales_subtotals(spark, tables)
+    assert ", 4), REPARTITION_BY_NUM" in result._jdf.queryExecution().toString()  # 6 tickets, 2 a part, and one part more
+    found = {tuple(row[:5]): (row.tickets, row.sales and float(row.sales), row.buyers) for row in result.collect()}
+    assert found["", None, None, None, None] == (6, 14.5, 2)
+    assert {key[2]: value for key, value in found.items() if key[0] == "cinema_city"} == {"X": (3, 4.5, 2), "Y": (1, 2.0, 1), None: (2, 8.0, 0)}
+    assert {key[3]: value for key, value in found.items() if key[0] == "genre_name"} == {"Drama": (5, 12.5, 2), None: (1, 2.0, 1)}
+    assert {key[1]: value for key, value in found.items() if key[0] == "year_num"} == {2020: (5, 14.5, 2), 2021: (1, None, 1)}
