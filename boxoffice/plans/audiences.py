@@ -1,16 +1,18 @@
 """Which movies share their audiences, and what to recommend on that ground.
 
-A title's audience is kept as bitmaps: one bit for each customer, in blocks of
-32,768 customers. Spark builds them while it reads the fact, so repeat visits
-vanish before the shuffle. A task takes the bitmaps of all titles for its
-customer blocks and counts the shared customers of every two titles as a
-matrix product. The work depends on the number of titles and customers, not on
-how many movies a customer has seen: a busy customer sets more bits, and
-creates no pairs.
+Spark deals the visits out by customer. A task goes through its customers in
+order and keeps a title's audience as a bitmap, one bit for each customer of a
+block of 131,072. Of a full block it counts the shared customers of every two
+titles as matrix products, a square of titles at a time, and gives them out
+before it starts the next. So its memory depends on the number of titles, not
+on how many customers or visits there are, and a busy customer sets more bits
+but creates no pairs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,57 +22,95 @@ from boxoffice.plans.common import dimension
 from boxoffice.plans.segments import WALK_IN_GUEST
 from boxoffice.warehouse import Warehouse
 
-#: Titles whose pairs a task counts at a time, and customers it unpacks for that.
-TITLES_AT_ONCE = 1024
+#: Titles on each side of the pairs a task counts at a time, and customers it unpacks for that.
+TITLES_AT_ONCE = 512
 CUSTOMERS_AT_ONCE = 8192
+#: Customers in a block.
+CUSTOMERS_IN_A_BLOCK = 131_072
+
+#: Tickets whose customers one task takes, on average, to count pairs of titles.
+TICKETS_TO_COUNT = 8_000_000
 
 
 def visits(wh: Warehouse) -> DataFrame:
-    """``customer_key`` and ``movie_title`` of every fact row with a known title, without the walk-in guest."""
+    """``customer_key`` and ``movie_title`` of the fact rows with a known title, each once, without the walk-in guest."""
     titles = dimension(wh, "dim_showing", "showing_key", "movie_title").where(F.col("movie_title").isNotNull())
     rows = wh.fact.where(F.col("customer_key") != WALK_IN_GUEST).select("customer_key", "showing_key")
-    return rows.join(titles, "showing_key").select("customer_key", "movie_title")
+    return rows.join(titles, "showing_key").select("customer_key", "movie_title").distinct()
 
 
-def shared_in_bitmaps(bitmaps: np.ndarray) -> np.ndarray:
-    """For rows of packed bits, how many bits every two rows share."""
-    shared = np.zeros((len(bitmaps), len(bitmaps)), np.int64)
+def shared_in_bitmaps(bitmaps: np.ndarray, others: np.ndarray | None = None) -> np.ndarray:
+    """For rows of packed bits, how many bits each shares with each row of ``others``, by default of the same rows."""
+    others = bitmaps if others is None else others
+    shared = np.zeros((len(bitmaps), len(others)), np.int64)
     step = CUSTOMERS_AT_ONCE // 8
     for at in range(0, bitmaps.shape[1], step):
-        bits = np.unpackbits(bitmaps[:, at : at + step], axis=1)
-        bits = bits[:, bits.any(axis=0)].astype(np.float32)  # sums stay below 2**24, where these are exact
-        for low in range(0, len(bits), TITLES_AT_ONCE):
-            shared[low : low + TITLES_AT_ONCE] += (bits[low : low + TITLES_AT_ONCE] @ bits.T).astype(np.int64)
+        # Sums stay below 2**24, where these are exact.
+        bits, other_bits = (np.unpackbits(x[:, at : at + step], axis=1).astype(np.float32) for x in (bitmaps, others))
+        shared += (bits @ other_bits.T).astype(np.int64)
     return shared
 
 
-def _count_shared(blocks: pa.Table) -> pa.Table:
-    """Shared customers of every two titles within a task's customer blocks; a title with itself gives its audience."""
-    titles = np.unique(blocks["movie_title"].to_pandas().to_numpy(object))
-    total = np.zeros((len(titles), len(titles)), np.int64)
-    block_numbers, names = blocks["block"].to_numpy(), blocks["movie_title"].to_numpy()
-    for block in np.unique(block_numbers):
-        rows = np.flatnonzero(block_numbers == block)
-        bitmaps = np.frombuffer(b"".join(blocks["audience"].take(pa.array(rows)).to_pylist()), np.uint8).reshape(len(rows), -1)
-        places = np.searchsorted(titles, names[rows])
-        total[np.ix_(places, places)] += shared_in_bitmaps(bitmaps)
-    one, other = np.nonzero(total)
-    return pa.table({"movie_title": pa.array(titles[one], pa.string()), "other_title": pa.array(titles[other], pa.string()), "shared": total[one, other]})
-
-
-def audience_overlaps(seen: DataFrame) -> DataFrame:
+class AudienceBlock:
+    """The audiences of all titles among one block of customers."""
+
+    def __init__(self):
+        self.places: dict[str, int] = {}
+        self.bitmaps = np.zeros((64, -(-CUSTOMERS_IN_A_BLOCK // 8)), np.uint8)
+        self.used = 0
+
+    def add(self, titles: pa.Array, customers: np.ndarray) -> None:
+        """Mark visits; ``customers`` are numbered within the block."""
+        coded = titles.dictionary_encode()
+        places = np.array([self.places.setdefault(x, len(self.places)) for x in coded.dictionary.to_pylist()], np.int64)[coded.indices.to_numpy()]
+        while len(self.places) > len(self.bitmaps):
+            self.bitmaps = np.concatenate([self.bitmaps, np.zeros_like(self.bitmaps)])
+        np.bitwise_or.at(self.bitmaps.reshape(-1), places * self.bitmaps.shape[1] + (customers >> 3), (128 >> (customers & 7)).astype(np.uint8))
+        self.used = max(self.used, int(customers.max(initial=0)) // 8 + 1)
+
+    def pairs(self) -> Iterator[pa.RecordBatch]:
+        """Shared customers of every two titles in both directions; a title with itself gives its audience."""
+        titles, bitmaps = pa.array(list(self.places), pa.string()), self.bitmaps[: len(self.places), : self.used]
+        for low in range(0, len(titles), TITLES_AT_ONCE):
+            for high in range(low, len(titles), TITLES_AT_ONCE):
+                shared = shared_in_bitmaps(bitmaps[low : low + TITLES_AT_ONCE], bitmaps[high : high + TITLES_AT_ONCE])
+                one, other = np.nonzero(shared)
+                columns = [titles.take(pa.array(one + low)), titles.take(pa.array(other + high)), pa.array(shared[one, other])]
+                yield pa.record_batch(columns, ["movie_title", "other_title", "shared"])
+                if low < high:
+                    yield pa.record_batch([columns[1], columns[0], columns[2]], ["movie_title", "other_title", "shared"])
+
+
+def _count_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Shared customers of every two titles, for each block of the customers, whose visits come one after another."""
+    block, last, number = AudienceBlock(), None, -1
+    for batch in batches:
+        keys = batch["customer_key"].to_numpy()
+        if not len(keys):
+            continue
+        numbers = number + np.cumsum(np.concatenate([[keys[0] != last], keys[1:] != keys[:-1]]))
+        start = 0
+        while numbers[-1] >= CUSTOMERS_IN_A_BLOCK:
+            stop = int(np.searchsorted(numbers, CUSTOMERS_IN_A_BLOCK))
+            block.add(batch["movie_title"][start:stop], numbers[start:stop])
+            yield from block.pairs()
+            block, start, numbers = AudienceBlock(), stop, numbers - CUSTOMERS_IN_A_BLOCK
+        block.add(batch["movie_title"][start:], numbers[start:])
+        last, number = keys[-1], int(numbers[-1])
+    yield from block.pairs()
+
+
+def audience_overlaps(seen: DataFrame, parts: int) -> DataFrame:
     """``shared_customers`` and ``overlap`` of every two different titles with a common customer, in both directions.
 
-    ``seen`` holds ``customer_key`` and ``movie_title``. ``overlap`` is the
-    share of customers who saw both among those who saw either.
+    ``seen`` holds ``customer_key`` and ``movie_title``; its customers are
+    counted in so many ``parts``. ``overlap`` is the share of customers who saw
+    both among those who saw either.
     """
-    parts = int(seen.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    block = F.bitmap_bucket_number("customer_key").alias("block")
-    bitmaps = seen.groupBy("movie_title", block).agg(F.bitmap_construct_agg(F.bitmap_bit_position("customer_key")).alias("audience"))
-    counted = bitmaps.groupBy(F.pmod("block", F.lit(parts)).alias("part")).applyInArrow(
-        lambda table: _count_shared(table.select(["movie_title", "block", "audience"])), "movie_title string, other_title string, shared long"
-    )
-    shared = counted.groupBy("movie_title", "other_title").agg(F.sum("shared").alias("shared_customers"))
+    dealt = seen.repartition(parts, "customer_key").sortWithinPartitions("customer_key")
+    counted = dealt.mapInArrow(_count_shared, "movie_title string, other_title string, shared long")
+    # Dealt out by title first: a task that counts would otherwise also hold a table of all its pairs.
+    shared = counted.repartition("movie_title").groupBy("movie_title", "other_title").agg(F.sum("shared").alias("shared_customers"))
     # One total for each title: of a title's rows, the one with itself holds its audience.
     own = F.max(F.when(F.col("movie_title") == F.col("other_title"), F.col("shared_customers")))
     with_own = shared.withColumn("audience", own.over(Window.partitionBy("movie_title")))
@@ -79,15 +119,16 @@ def audience_overlaps(seen: DataFrame) -> DataFrame:
     return with_both.where("movie_title <> other_title").select("movie_title", "other_title", "shared_customers", (F.col("shared_customers") / either).alias("overlap"))
 
 
-def closest_audiences(seen: DataFrame, size: int) -> DataFrame:
+def closest_audiences(wh: Warehouse, size: int) -> DataFrame:
     """Each title's others with ``overlap_rank`` up to ``size``; ties share a rank."""
     best = Window.partitionBy("movie_title").orderBy(F.col("overlap").desc())
-    return audience_overlaps(seen).withColumn("overlap_rank", F.rank().over(best)).where(F.col("overlap_rank") <= size)
+    overlaps = audience_overlaps(visits(wh), 1 + wh.fact.count() // TICKETS_TO_COUNT)
+    return overlaps.withColumn("overlap_rank", F.rank().over(best)).where(F.col("overlap_rank") <= size)
 
 
 def movie_audience_overlap(spark: SparkSession, source, size: int = 10) -> DataFrame:
     """For each movie, the movies whose audiences overlap most with its own, ties at the last rank kept."""
-    return closest_audiences(visits(Warehouse.open(spark, source)), size)
+    return closest_audiences(Warehouse.open(spark, source), size)
 
 
 def movie_recommendations(spark: SparkSession, source, size: int = 10, neighbours: int = 10) -> DataFrame:
@@ -100,9 +141,9 @@ def movie_recommendations(spark: SparkSession, source, size: int = 10, neighbour
     """
     wh = Warehouse.open(spark, source)
     seen = visits(wh)
-    near = closest_audiences(seen, neighbours).select("movie_title", "other_title", "shared_customers")
+    near = closest_audiences(wh, neighbours).select("movie_title", "other_title", "shared_customers")
     known = wh.table("dim_customer").select("customer_key").distinct()
-    watched = seen.distinct().join(known, "customer_key")
+    watched = seen.join(known, "customer_key")
     suggested = watched.join(near, "movie_title").select("customer_key", F.col("other_title").alias("movie_title"), F.lit(1).alias("score"), "shared_customers")
     # Seen titles go through the same aggregation, so that they need no join to be left out.
     both = suggested.union(watched.select("customer_key", "movie_title", F.lit(None).cast("int"), F.lit(None).cast("long")))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -53,6 +54,20 @@ def test_overlap_across_customer_blocks_and_unusual_keys(spark):
     assert found == {("A", "B"): (8, 1.0, 1), ("B", "A"): (8, 1.0, 1), ("A", "C"): (4, 0.5, 2), ("B", "C"): (4, 0.5, 2), ("C", "A"): (4, 0.5, 1), ("C", "B"): (4, 0.5, 1)}
 
 
+def test_overlap_in_small_blocks_and_squares(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(audiences, "TITLES_AT_ONCE", 7)
+    monkeypatch.setattr(audiences, "CUSTOMERS_IN_A_BLOCK", 10)
+    seen = audiences.visits(Warehouse.open(spark, sf0001)).toArrow().sort_by("customer_key")
+    batches = list(audiences._count_shared(iter(seen.to_batches(max_chunksize=23))))
+    assert len(batches) > 20 and max(map(len, batches)) <= 49  # no batch holds more than a square of titles
+    found, audience = Counter(), defaultdict(set)
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        found[row["movie_title"], row["other_title"]] += row["shared"]
+    for row in seen.to_pylist():
+        audience[row["movie_title"]].add(row["customer_key"])
+    assert found == {(a, b): len(audience[a] & audience[b]) for a in audience for b in audience if audience[a] & audience[b]}
+
+
 def test_chart_looks_back_by_calendar_week(spark):
     # Title A charts in weeks 1, 2 and 4; with a chart of one title, B leads week 3.
     rows = [(2, 20200106, 0, 9.0), (2, 20200113, 0, 9.0), (2, 20200120, 1, 9.0), (2, 20200120, 0, 1.0), (2, 20200127, 0, 9.0), (2, 20200127, 2, 9.0), (2, 20200127, 3, None)]
