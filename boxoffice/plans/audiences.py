@@ -18,9 +18,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from boxoffice.operators.joins import bounded_broadcast
 from boxoffice.plans.common import dimension
 from boxoffice.plans.segments import WALK_IN_GUEST
 from boxoffice.warehouse import Warehouse
+from boxoffice.workspace import new_folder
 
 #: Titles on each side of the pairs a task counts at a time, and customers it unpacks for that.
 TITLES_AT_ONCE = 512
@@ -28,8 +30,9 @@ CUSTOMERS_AT_ONCE = 8192
 #: Customers in a block.
 CUSTOMERS_IN_A_BLOCK = 131_072
 
-#: Tickets whose customers one task takes, on average, to count pairs of titles.
+#: Tickets whose customers one task takes, on average, to count pairs of titles and to score suggestions.
 TICKETS_TO_COUNT = 8_000_000
+TICKETS_TO_SCORE = 250_000
 
 
 def visits(wh: Warehouse) -> DataFrame:
@@ -138,15 +141,22 @@ def movie_recommendations(spark: SparkSession, source, size: int = 10, neighbour
     ``neighbours``. ``score`` counts the seen movies that have the title as
     neighbour; equal scores go by the customers shared with those movies, then
     by title.
+
+    The neighbours are stored first. If they are few enough to be broadcast,
+    all further work on a customer stays in the part that holds their visits.
     """
     wh = Warehouse.open(spark, source)
-    seen = visits(wh)
-    near = closest_audiences(wh, neighbours).select("movie_title", "other_title", "shared_customers")
-    known = wh.table("dim_customer").select("customer_key").distinct()
-    watched = seen.join(known, "customer_key")
-    suggested = watched.join(near, "movie_title").select("customer_key", F.col("other_title").alias("movie_title"), F.lit(1).alias("score"), "shared_customers")
-    # Seen titles go through the same aggregation, so that they need no join to be left out.
-    both = suggested.union(watched.select("customer_key", "movie_title", F.lit(None).cast("int"), F.lit(None).cast("long")))
+    folder = new_folder(spark, "neighbours")
+    closest_audiences(wh, neighbours).select("movie_title", "other_title", "shared_customers").write.parquet(folder)
+    near = spark.read.parquet(folder).withColumn("score", F.lit(1))
+    # Each title also leads to itself, without a score, so that seen titles need no join to be left out.
+    own = near.select("movie_title", F.col("movie_title").alias("other_title"), F.lit(None).cast("long"), F.lit(None).cast("int")).distinct()
+    leads = bounded_broadcast(near.union(own), 2 * near.count())
+    parts = 1 + wh.fact.count() // TICKETS_TO_SCORE
+    # Both sides are dealt out alike, since a sort-merge join may take either side's number of parts.
+    known = wh.table("dim_customer").select("customer_key").repartition(parts, "customer_key").distinct()
+    watched = visits(wh).repartition(parts, "customer_key").join(known, "customer_key")
+    both = watched.join(leads, "movie_title").select("customer_key", F.col("other_title").alias("movie_title"), "score", "shared_customers")
     scored = both.groupBy("customer_key", "movie_title").agg(
         F.sum("score").cast("int").alias("score"), F.sum("shared_customers").alias("shared"), F.count_if(F.col("score").isNull()).alias("seen")
     )

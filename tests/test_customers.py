@@ -68,6 +68,15 @@ def test_overlap_in_small_blocks_and_squares(spark, sf0001, monkeypatch):
     assert found == {(a, b): len(audience[a] & audience[b]) for a in audience for b in audience if audience[a] & audience[b]}
 
 
+def test_suggestions_take_customers_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(audiences, "TICKETS_TO_SCORE", 2)
+    # Customer 4 has seen A; of those who also did, two saw B and one saw C.
+    rows = [(2, 0, 0, 1.0), (2, 0, 1, 1.0), (3, 0, 0, 1.0), (3, 0, 1, 1.0), (3, 0, 2, 1.0), (4, 0, 0, 1.0), (4, 0, 0, 1.0), (999, 0, 0, 1.0)]
+    result = audiences.movie_recommendations(spark, sales(spark, rows))
+    assert ", 5), REPARTITION_BY_NUM" in result._jdf.queryExecution().toString()  # 8 tickets, 2 a part, and one part more
+    assert {tuple(row) for row in result.collect()} == {(2, "C", 2, 1), (4, "B", 1, 1), (4, "C", 1, 2)}
+
+
 def test_chart_looks_back_by_calendar_week(spark):
     # Title A charts in weeks 1, 2 and 4; with a chart of one title, B leads week 3.
     rows = [(2, 20200106, 0, 9.0), (2, 20200113, 0, 9.0), (2, 20200120, 1, 9.0), (2, 20200120, 0, 1.0), (2, 20200127, 0, 9.0), (2, 20200127, 2, 9.0), (2, 20200127, 3, None)]
