@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 import re
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -111,9 +112,12 @@ class PieceEncoder:
         distinct = pieces.dictionary.to_pylist()
         if len(self.known) + len(distinct) > PIECES_KEPT:
             self._forget()
-        if fresh := [x for x in distinct if x not in self.known]:
-            self._learn(fresh)
-        place = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[pieces.indices.to_numpy()]
+        places = np.fromiter(map(self.known.get, distinct, repeat(-1)), np.int64, len(distinct))
+        fresh = np.flatnonzero(places < 0)
+        if len(fresh):
+            places[fresh] = len(self.known) + np.arange(len(fresh))
+            self._learn([distinct[i] for i in fresh.tolist()])
+        place = places[pieces.indices.to_numpy()]
         begins = self.ends[place]
         counts = self.ends[place + 1] - begins
         before = np.concatenate([[0], np.cumsum(counts)])

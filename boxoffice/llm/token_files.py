@@ -40,6 +40,8 @@ MAGIC = b"PFORIDS1"
 PERCENTILES = (0.90, 0.96, 0.99, 1.0)
 END_ID = 2
 FILE_BYTES = 16 << 20
+#: Text encoded at a time: the more, the fewer pieces are looked up again.
+TEXT_BYTES = 2 << 20
 
 
 def pack_bits(values: np.ndarray, width: int) -> np.ndarray:
@@ -191,7 +193,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, fold: bool =
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         path, out = f"{base}/ids/{uuid.uuid4().hex}.pfor", None
-        for batch in symbols.text_slices(batches):
+        for batch in symbols.text_slices(batches, limit=TEXT_BYTES):
             out = out or TokenFileWriter(path)
             ids, offsets = encoder(tokenizer, fold).encode(batch.column("text"))
             keys = batch.column("doc_id").fill_null(-(2**63)).to_numpy(zero_copy_only=False)
